@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest estimated in-memory size of a side that is broadcast by hand.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -39,10 +40,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def _width(dt: T.DataType) -> int:
+    """Rough in-memory bytes of one value; strings and nested values are
+    charged a generous flat size."""
+    if isinstance(dt, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(dt, (T.ShortType,)):
+        return 2
+    if isinstance(dt, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(dt, (T.LongType, T.DoubleType, T.TimestampType, T.TimestampNTZType)):
+        return 8
+    if isinstance(dt, T.StructType):
+        return sum(_width(f.dataType) for f in dt.fields)
+    if isinstance(dt, (T.ArrayType, T.MapType)):
+        return 256
+    return 48
+
+
 def estimated_bytes(df: DataFrame) -> int:
-    """Row count times the schema's default row width: a size bound used
-    before broadcasting a table that was already materialised."""
-    width = sum(f.dataType.defaultSize() for f in df.schema.fields) + 8
+    """Row count times an estimated row width: a size bound used before
+    broadcasting a table that was already materialised."""
+    width = sum(_width(f.dataType) for f in df.schema.fields) + 16
     return df.count() * width
 
 
