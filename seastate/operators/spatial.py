@@ -49,7 +49,7 @@ def bounding_box(polygons: DataFrame) -> DataFrame:
                  F.min("y").alias("minlat"), F.max("y").alias("maxlat"))
 
 
-def polygon_edges(polygons: DataFrame, key: str) -> DataFrame:
+def polygon_edges(polygons: DataFrame, key: str, keep_horizontal: bool = False) -> DataFrame:
     """Edges (x1, y1) -> (x2, y2) of every ring, each ring closed
     explicitly; horizontal edges are dropped because a horizontal ray
     never crosses them."""
@@ -59,7 +59,7 @@ def polygon_edges(polygons: DataFrame, key: str) -> DataFrame:
         "'x1', ring[k].x, 'y1', ring[k].y, "
         "'x2', ring[(k + 1) % size(ring)].x, 'y2', ring[(k + 1) % size(ring)].y))")
     e = rings.select(key, F.explode(edge).alias("e")).select(key, "e.*")
-    return e.filter(F.col("y1") != F.col("y2"))
+    return e if keep_horizontal else e.filter(F.col("y1") != F.col("y2"))
 
 
 def crossings(edges: Column, x: Column, y: Column) -> Column:
@@ -74,23 +74,28 @@ def polygon_cell_index(polygons: DataFrame, key: str, payload: list[str],
                        cell: float = DEFAULT_CELL) -> DataFrame:
     """Cell index of ``polygons``: one row per (cx, cy) with an array
     ``polys`` of struct(key, payload..., full, edges)."""
-    edges = polygon_edges(polygons, key)
+    # Every edge, horizontal ones included, marks the cells it passes
+    # through; only non-horizontal edges take part in crossing tests.
+    edges = polygon_edges(polygons, key, keep_horizontal=True)
     lo_y, hi_y = F.least("y1", "y2"), F.greatest("y1", "y2")
     banded = edges.withColumn(
         "cy", F.explode(F.sequence(F.floor((lo_y - EPS) / cell), F.floor((hi_y + EPS) / cell))))
     # x-extent of each edge inside its band, widened by EPS.
     band_lo = F.greatest(lo_y, F.col("cy") * cell)
     band_hi = F.least(hi_y, (F.col("cy") + 1) * cell)
+    flat = F.col("y1") == F.col("y2")
 
     def x_at(yv):
-        return F.col("x1") + (yv - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))
+        return F.when(flat, F.col("x1")).otherwise(
+            F.col("x1") + (yv - F.col("y1")) * (F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1")))
 
-    xa, xb = x_at(band_lo), x_at(band_hi)
+    xa = x_at(band_lo)
+    xb = F.when(flat, F.col("x2")).otherwise(x_at(band_hi))
     banded = banded.withColumn("bx0", F.floor((F.least(xa, xb) - EPS) / cell)) \
                    .withColumn("bx1", F.floor((F.greatest(xa, xb) + EPS) / cell))
     edge_cells = (banded.select(key, "cy", F.explode(F.sequence("bx0", "bx1")).alias("cx"))
                   .distinct().withColumn("on_edge", F.lit(True)))
-    band_edges = banded.groupBy(key, "cy").agg(
+    band_edges = banded.filter(~flat).groupBy(key, "cy").agg(
         F.collect_list(F.struct("x1", "y1", "x2", "y2", F.greatest("x1", "x2").alias("xmax"))).alias("band"))
 
     v = polygon_vertices(polygons, [key])

@@ -43,8 +43,15 @@ def rows_of_spark(df, columns):
     return [tuple(r[c] for c in columns) for r in df.collect()]
 
 
-def compare(df, sql: str, data_dir: str, digits: int = 6) -> tuple[bool, str]:
-    """Multiset equality of rows, doubles rounded to ``digits`` places."""
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def compare(df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-9) -> tuple[bool, str]:
+    """Multiset equality of rows.  Rows are sorted with doubles rounded to
+    ``digits`` places and then compared pairwise, doubles within ``rel``."""
     columns = df.columns
     con = duck(data_dir)
     res = con.execute(sql)
@@ -52,11 +59,16 @@ def compare(df, sql: str, data_dir: str, digits: int = 6) -> tuple[bool, str]:
     ref = res.fetchall()
     if [c.lower() for c in ref_cols] != [c.lower() for c in columns]:
         return False, f"columns differ: {columns} vs {ref_cols}"
-    got = sorted((tuple(_norm(v, digits) for v in r) for r in rows_of_spark(df, columns)), key=_key)
-    want = sorted((tuple(_norm(v, digits) for v in r) for r in ref), key=_key)
-    if got == want:
+    got = sorted((tuple(_norm(v, 15) for v in r) for r in rows_of_spark(df, columns)),
+                 key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    want = sorted((tuple(_norm(v, 15) for v in r) for r in ref),
+                  key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    if len(got) == len(want) and all(
+            len(g) == len(w) and all(_close(a, b, rel) for a, b in zip(g, w)) for g, w in zip(got, want)):
         return True, f"{len(got)} rows equal"
-    gs, ws = set(got), set(want)
-    only_g = [r for r in got if r not in ws][:3]
-    only_w = [r for r in want if r not in gs][:3]
+    rg = [tuple(_norm(v, digits) for v in r) for r in got]
+    rw = [tuple(_norm(v, digits) for v in r) for r in want]
+    gs, ws = set(rg), set(rw)
+    only_g = [r for r in rg if r not in ws][:3]
+    only_w = [r for r in rw if r not in gs][:3]
     return False, f"{len(got)} vs {len(want)} rows; spark only {only_g}; sql only {only_w}"
