@@ -35,10 +35,18 @@ SMOOTH_HALF = 15
 PERCENTILE = 0.9
 MIN_DAYS = 5
 MAX_GAP = 2
+EXACT = "decimal(38,18)"
 # Category names by threshold multiple (1x to 4x), from the Hobday et al. 2018 scheme.
 CATEGORY_NAMES = ["Moderate", "Strong", "Severe", "Extreme"]
 
 
+def exact_avg(c: str) -> Column:
+    """Mean summed in exact decimal arithmetic, so the result does not
+    depend on the order in which partial sums meet after a shuffle.  A
+    threshold that ties with a temperature then ties on every run."""
+    return F.avg(F.col(c).cast(EXACT)).cast("double")
+
+
 def _circular_window(idx: Column, half: int) -> Column:
     """One row per index within ``half`` of ``idx``, wrapped into 1..366."""
     offsets = F.sequence(F.lit(-half), F.lit(half))
@@ -63,9 +71,9 @@ def climatology(daily: DataFrame, key: str, date_col: str, value_col: str, first
         pct = F.percentile_approx("_v", percentile, approx_accuracy)
     else:
         pct = F.percentile("_v", percentile)
-    raw = pooled.groupBy(key, "doy").agg(F.avg("_v").alias("seas_raw"), pct.cast("double").alias("thresh_raw"))
+    raw = pooled.groupBy(key, "doy").agg(exact_avg("_v").alias("seas_raw"), pct.cast("double").alias("thresh_raw"))
     spread = raw.select(key, "seas_raw", "thresh_raw", _circular_window(F.col("doy"), smooth_half).alias("doy"))
-    return spread.groupBy(key, "doy").agg(F.avg("seas_raw").alias("seas"), F.avg("thresh_raw").alias("thresh"))
+    return spread.groupBy(key, "doy").agg(exact_avg("seas_raw").alias("seas"), exact_avg("thresh_raw").alias("thresh"))
 
 
 def complete_series(daily: DataFrame, key: str, date_col: str, value_col: str) -> DataFrame:

@@ -10,9 +10,10 @@ hw_idx AS (
     WHERE b.date BETWEEN DATE '1985-12-01' AND DATE '2015-11-30' AND b.temp IS NOT NULL
       AND least(abs(b.idx - d.doy), 366 - abs(b.idx - d.doy)) <= 5
 ), hw_raw AS (
-    SELECT region, doy, avg(temp) AS seas_raw, quantile_cont(temp, 0.9) AS thresh_raw FROM hw_pool GROUP BY region, doy
+    SELECT region, doy, CAST(avg(CAST(temp AS DECIMAL(38, 18))) AS DOUBLE) AS seas_raw, quantile_cont(temp, 0.9) AS thresh_raw FROM hw_pool GROUP BY region, doy
 ), clim AS (
-    SELECT r.region, d.doy, avg(r.seas_raw) AS seas, avg(r.thresh_raw) AS thresh
+    SELECT r.region, d.doy, CAST(avg(CAST(r.seas_raw AS DECIMAL(38, 18))) AS DOUBLE) AS seas,
+           CAST(avg(CAST(r.thresh_raw AS DECIMAL(38, 18))) AS DOUBLE) AS thresh
     FROM hw_raw r, (SELECT CAST(unnest(range(1, 367)) AS INTEGER) AS doy) d
     WHERE least(abs(r.doy - d.doy), 366 - abs(r.doy - d.doy)) <= 15
     GROUP BY r.region, d.doy
