@@ -79,7 +79,7 @@ def write_lookup(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Build the cell lookup from the raw tables, write it, read it back."""
     lk = cell_lookup(read_table(spark, data_dir, "rho_grid"), read_table(spark, data_dir, "marine_areas"),
                      read_table(spark, data_dir, "bathymetry"))
-    write_table(lk.coalesce(1), path)
+    write_table(lk, path)
     return spark.read.parquet(path)
 
 
@@ -138,7 +138,7 @@ def hindcast_clip(spark: SparkSession, data_dir: str, lookup: DataFrame, start:
 def write_clip(clip: DataFrame, path: str) -> None:
     """Clipped table partitioned by calendar year of the date."""
     with_year = clip.withColumn("year", F.year("date"))
-    write_table(with_year.repartition("year"), path, partition_by=["year"])
+    write_table(with_year, path, partition_by=["year"])
 
 
 def bottom_cube_clip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +166,7 @@ def refresh_clip_years(spark: SparkSession, data_dir: str, lookup: DataFrame, ta
             part = hindcast_clip(spark, data_dir, lookup, start=max(f"{y}-01-01", CLIP_START), end=f"{y + 1}-01-01")
             parts = part if parts is None else parts.unionByName(part)
         with_year = parts.withColumn("year", F.year("date"))
-        overwrite_partitions(with_year.repartition("year"), table, ["year"])
+        overwrite_partitions(with_year, table, ["year"])
 
 
 def hindcast_years(spark: SparkSession, data_dir: str) -> list[int]:
@@ -210,7 +210,7 @@ def run_bottom_means(spark: SparkSession, data_dir: str) -> DataFrame:
     clip = clip_cube(read_table(spark, data_dir, "bottom_temp_cube"), lookup, runs=None, start=None)
     means = weekly_means(clip, ("run", "date", "Ecosystem_sub"))
     path = run_dir(spark, "run_bottom_means")
-    write_table(means.repartition("run"), path, partition_by=["run"])
+    write_table(means, path, partition_by=["run"])
     return read_back(spark, path, ["run", "date", "Ecosystem_sub", "meanbt", "cells"])
 
 
@@ -404,7 +404,7 @@ def cube_index_window(spark: SparkSession, data_dir: str) -> DataFrame:
                   F.min("eta_rho").alias("min_eta"), F.max("eta_rho").alias("max_eta"))
     axis = time_axis(read_table(spark, data_dir, "bottom_temp_cube"))
     first = (axis.filter(F.col("date") >= F.lit(CLIP_START).cast("date"))
-             .agg(F.min_by(F.struct("date_index", "ocean_time"), "date_index").alias("s")))
-    return rect.crossJoin(first).select(
+             .select(F.min_by(F.struct("date_index", "ocean_time"), "date_index")).scalar())
+    return rect.select(
         "min_xi", "max_xi", "min_eta", "max_eta",
-        F.col("s.date_index").alias("start_index"), F.col("s.ocean_time").alias("start_time"))
+        first["date_index"].alias("start_index"), first["ocean_time"].alias("start_time"))

@@ -132,10 +132,10 @@ def complete_daily_axis(daily: DataFrame, key: str = "ecosystem_sub", date_col:
                         value_col: str = "meansst") -> DataFrame:
     """Every (series, day) from the smallest to the largest day over all
     series; missing days get a null value and ``present`` false."""
-    bounds = daily.agg(F.min(date_col).alias("d0"), F.max(date_col).alias("d1"))
+    # The overall first and last day reach every series as one scalar subquery.
+    bounds = daily.select(F.struct(F.min(date_col).alias("d0"), F.max(date_col).alias("d1"))).scalar()
     keys = daily.select(key).distinct()
-    axis = (keys.crossJoin(F.broadcast(bounds))
-            .select(key, F.explode(F.sequence("d0", "d1")).alias(date_col)))
+    axis = keys.select(key, F.explode(F.sequence(bounds["d0"], bounds["d1"])).alias(date_col))
     have = daily.select(key, date_col, value_col, F.lit(True).alias("present"))
     out = axis.join(have, [key, date_col], "left")
     return out.select(key, date_col, value_col, F.coalesce("present", F.lit(False)).alias("present"))

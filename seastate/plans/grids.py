@@ -33,10 +33,10 @@ def cells_east_of_date_line(grid: DataFrame) -> DataFrame:
 
 def within_bbox(cells: DataFrame, bbox: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Rows inside a one-row bounding box (inclusive).  The box reaches
-    the rows through a broadcast one-row cross join."""
-    j = cells.crossJoin(F.broadcast(bbox))
-    return j.filter(F.col(lon).between(F.col("minlon"), F.col("maxlon"))
-                    & F.col(lat).between(F.col("minlat"), F.col("maxlat"))).select(*cells.columns)
+    the rows as a scalar subquery, evaluated once."""
+    b = bbox.select(F.struct("minlon", "maxlon", "minlat", "maxlat")).scalar()
+    return cells.filter(F.col(lon).between(b["minlon"], b["maxlon"])
+                        & F.col(lat).between(b["minlat"], b["maxlat"]))
 
 
 def grid_bbox_cells(spark: SparkSession, data_dir: str, subareas: list[str] | None = None) -> DataFrame:

@@ -95,8 +95,8 @@ def caption_anchors_of(cats: DataFrame) -> DataFrame:
     spark = cats.sparkSession
     labels = spark.createDataFrame([(name, CAPTION_DAY, factor) for name, factor in CAPTIONS],
                                    "region string, t date, factor double")
-    m = cats.agg(F.max("temp").alias("m"))
-    return labels.crossJoin(m).select("region", "t", (F.col("m") * F.col("factor")).alias("temp"))
+    m = cats.select(F.max("temp")).scalar()
+    return labels.select("region", "t", (m * F.col("factor")).alias("temp"))
 
 
 def caption_anchors(spark: SparkSession, data_dir: str) -> DataFrame:

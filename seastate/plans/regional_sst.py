@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seastate.functions.aggregates import windowed_strict_mean
 from seastate.functions.dates import DECEMBER, overlay_date, parse_mdy_strict, season_day, season_year
 from seastate.functions.labels import region_label, region_sort_key
+from seastate.operators.ordering import with_position
 from seastate.session import run_dir
 from seastate.sources.sinks import read_back, write_table
 from seastate.sources.tables import read_table
@@ -77,7 +78,7 @@ def ingest_regional_sst(spark: SparkSession, raw: DataFrame, out_dir: str) -> di
     parsed = parsed_rows(raw)
     paths = {k: f"{out_dir}/{k}" for k in ("clean", "quarantine", "report")}
     clean = parsed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS).distinct()
-    write_table(clean.repartition("year"), paths["clean"], partition_by=["year"])
+    write_table(clean, paths["clean"], partition_by=["year"])
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         F.col("read_date_text").alias("READ_DATE"), F.col("julian_text").alias("JULIAN"),
         F.col("esr_region").alias("ESR_REGION"), F.col("year").alias("YEAR"),
@@ -187,9 +188,10 @@ def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = accepted_rows(read_table(spark, data_dir, "sst_region_daily")).select("esr_region").distinct()
     keyed = codes.select("esr_region", region_label("esr_region").alias("label"),
                          region_sort_key("esr_region").alias("sort_key"))
-    # The codes are one row per series, so a global ordering window is small.
-    w = Window.orderBy("sort_key", "esr_region")
-    return keyed.withColumn("position", F.row_number().over(w).cast("int"))
+    # One row per series: the number of codes grows with the data, so the
+    # positions are numbered without gathering all codes into one task.
+    numbered = with_position(keyed, ["sort_key", "esr_region"], "position")
+    return numbered.withColumn("position", F.col("position").cast("int"))
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,16 +224,16 @@ def overlay_series(daily: DataFrame, regions: list[str], first_year: int, last_y
     baseline mean curve, for the selected regions.
 
     The current year is the largest calendar year over all regions; it
-    reaches each row through a one-row cross join, so it is never
-    collected to the driver.  Rows whose season lies beyond the current
-    year (December of the current year) belong to no line.
+    reaches each row as a scalar subquery, so it is never collected to
+    the driver.  Rows whose season lies beyond the current year
+    (December of the current year) belong to no line.
     """
-    years = daily.agg(F.max(year_col).alias("current"))
+    current = daily.select(F.max(year_col)).scalar()
     sel = daily.filter(F.col(region_col).isin(regions))
     lines = (sel.select(region_col, value_col,
                         season_year(date_col, DECEMBER).alias("season_year"),
                         overlay_date(date_col, DECEMBER).alias("overlay_date"))
-             .crossJoin(F.broadcast(years))
+             .withColumn("current", current)
              .withColumn("series",
                          F.when(F.col("season_year") < F.col("current") - 1, F.lit("older"))
                           .when(F.col("season_year") == F.col("current") - 1, F.lit("last"))
