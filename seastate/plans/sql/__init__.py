@@ -16,14 +16,16 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def _expand(text: str, depth: int = 0) -> str:
+def expand_fragments(text: str, depth: int = 0) -> str:
+    """Replace every ``{{name}}`` in ``text`` by the shared fragment ``_name.sql``."""
     if depth > 8:
         raise ValueError("fragments nest too deeply")
-    return _INCLUDE.sub(lambda m: _expand((_HERE / f"_{m.group(1)}.sql").read_text().strip(), depth + 1), text)
+    return _INCLUDE.sub(
+        lambda m: expand_fragments((_HERE / f"_{m.group(1)}.sql").read_text().strip(), depth + 1), text)
 
 
 def reference_sql(name: str) -> str:
-    return _expand((_HERE / f"{name}.sql").read_text())
+    return expand_fragments((_HERE / f"{name}.sql").read_text())
 
 
 def reference_names() -> list[str]:
