@@ -2,13 +2,12 @@
 
 Each job reads a landing folder as a file stream and keeps a table
 current.  Progress lives in a checkpoint folder, so a stopped job resumes
-with the first unprocessed files; every sink is either Spark's
-exactly-once file sink or an idempotent upsert, so a batch that is
-replayed after a failure changes nothing.
+with the first unprocessed files; every sink is an idempotent upsert,
+so a batch that is replayed after a failure changes nothing.
 
 * ``start_regional_ingest``: landed regional rows -> clean daily table
-  (file sink; exact copies dropped across batches by a streaming
-  de-duplication on the whole row) and a quarantine table.
+  (idempotent upsert: rows already in the table are skipped, so copies
+  arriving in later batches count once) and a quarantine table.
 * ``start_feed_upsert``: service pages -> the daily subregion table,
   applied batch by batch with the order-independent upsert of
   :func:`seastate.plans.feed.apply_feed_pages`.
@@ -27,7 +26,7 @@ from seastate.plans import feed
 from seastate.plans.heatwaves import Heatwaves
 from seastate.plans.regional_sst import CLEAN_COLUMNS, parsed_rows
 from seastate.session import run_dir
-from seastate.sources.sinks import overwrite_partitions, read_back, table_exists
+from seastate.sources.sinks import append_table, overwrite_partitions, read_back, table_exists
 from seastate.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -55,33 +54,56 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
 
 # ---------------------------------------------------------------- regional rows
 
-def start_regional_ingest(rows: DataFrame, table_dir: str, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the clean-table and quarantine streams of landed regional rows.
+def apply_regional_rows(spark: SparkSession, batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Add one batch of landed rows to the clean and quarantine tables.
 
-    Accepted rows are de-duplicated on the whole row with streaming state
-    (so a copy arriving in a later batch is still dropped) and appended
-    through the file sink, whose commit log makes each batch land once.
+    Accepted rows already in the clean table (compared on every column,
+    nulls equal) are skipped, so a copy arriving in a later batch, or a
+    replayed batch, adds nothing; only the clean partitions of the years
+    the batch touches are read for that test.  Rejected rows land in the
+    quarantine partition of the batch, which a replay overwrites.
     """
-    parsed = parsed_rows(rows)
-    clean = parsed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS).dropDuplicates(CLEAN_COLUMNS)
+    parsed = parsed_rows(batch)
+    clean = parsed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS).distinct()
     rejected = parsed.filter(F.col("reject_reason").isNotNull()).select(
         F.col("read_date_text").alias("READ_DATE"), F.col("julian_text").alias("JULIAN"),
         F.col("esr_region").alias("ESR_REGION"), F.col("year").alias("YEAR"),
-        F.col("meansst").alias("MEANSST"), "reject_reason")
-    queries = []
-    for name, df in (("clean", clean), ("quarantine", rejected)):
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{table_dir}/_checkpoints/{name}"))
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start(f"{table_dir}/{name}"))
-    return queries
+        F.col("meansst").alias("MEANSST"), "reject_reason", F.lit(batch_id).cast("long").alias("batch_id"))
+    overwrite_partitions(rejected, f"{table_dir}/quarantine", ["batch_id"])
+    target = f"{table_dir}/clean"
+    if table_exists(spark, target):
+        # The years of one batch are a handful of values, used to prune partitions.
+        years = [r[0] for r in clean.select("year").distinct().collect()]
+        have = spark.read.parquet(target).filter(F.col("year").isin(years)).select(*CLEAN_COLUMNS)
+        same = None
+        for c in CLEAN_COLUMNS:
+            eq = clean[c].eqNullSafe(have[c])
+            same = eq if same is None else same & eq
+        clean = clean.join(have, same, "left_anti")
+    append_table(clean, target, partition_by=["year"])
+
+
+def start_regional_ingest(rows: DataFrame, table_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream of landed regional rows into the clean table.
+
+    The streaming checkpoint records which files were applied, so a
+    restart continues with the first unapplied file; the upsert makes a
+    replayed batch harmless.  No streaming state is kept: repeats are
+    found in the clean table itself.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_regional_rows(batch.sparkSession, batch, table_dir, batch_id)
+
+    w = (rows.writeStream.foreachBatch(apply)
+         .option("checkpointLocation", f"{table_dir}/_checkpoints/rows"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
 
 
 def regional_sst_stream_ingest(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ingest landed regional rows as a stream; returns the clean table."""
     out = table_dir or run_dir(spark, "regional_stream")
-    for q in start_regional_ingest(stream_table(spark, data_dir, "sst_region_daily"), out):
-        q.awaitTermination()
+    start_regional_ingest(stream_table(spark, data_dir, "sst_region_daily"), out).awaitTermination()
     return read_back(spark, f"{out}/clean", CLEAN_COLUMNS)
 
 
