@@ -19,8 +19,9 @@ classified as
 
 Points find their candidates by an equi-join on (cx, cy) and test edge
 cells by the even-odd rule (``filter`` over the carried edges).  The
-index size depends only on the polygons, so after a size check it is
-broadcast and the whole test runs map-side, without any shuffle of the
+index size depends only on the polygons; it is written once to the
+session's shared folder, and after a size check on the written table it
+is broadcast, so the whole test runs map-side, without any shuffle of the
 points.  Points exactly on an edge may go either way.
 """
 
@@ -29,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seastate.session import BROADCAST_LIMIT_BYTES
+from seastate.session import BROADCAST_LIMIT_BYTES, run_dir
 
 EPS = 1e-9
 DEFAULT_CELL = 0.5
@@ -120,7 +121,13 @@ def polygon_cell_index(polygons: DataFrame, key: str, payload: list[str],
             e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"))))
          .alias("edges"))
     attrs = polygons.select(key, *payload)
-    return (cells.join(attrs, key).groupBy("cx", "cy").agg(F.collect_list(entry).alias("polys")))
+    index = cells.join(attrs, key).groupBy("cx", "cy").agg(F.collect_list(entry).alias("polys"))
+    # Written once to the shared folder: the size check and every join
+    # then read the finished index instead of rebuilding it.
+    spark = polygons.sparkSession
+    path = run_dir(spark, "polygon_cell_index")
+    index.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def index_bytes(index: DataFrame) -> int:
@@ -156,16 +163,23 @@ RASTER_STEP = 0.1
 
 
 def raster_quads(raster: DataFrame) -> DataFrame:
-    """Per node (box, i, j), the elevations of its cell's four corners."""
-    z = raster.select("box", "i", "j", "z")
+    """Per node (box, i, j), the elevations of its cell's four corners.
 
-    def shifted(di, dj, name):
-        return z.select("box", (F.col("i") - di).alias("i"), (F.col("j") - dj).alias("j"), F.col("z").alias(name))
+    Each node is the corner (di, dj) of the cells (i - di, j - dj), so one
+    explode and one grouped aggregation gather the four corners; cells
+    missing a corner (beyond the last row or column) are dropped.
+    """
+    corners = F.array(*[F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj")) for di in (0, 1) for dj in (0, 1)])
+    spread = raster.select("box", "i", "j", "z", F.explode(corners).alias("c")).select(
+        "box", (F.col("i") - F.col("c.di")).alias("i"), (F.col("j") - F.col("c.dj")).alias("j"),
+        (F.col("c.di") * 2 + F.col("c.dj")).alias("corner"), "z")
+
+    def corner(k: int, name: str):
+        return F.max(F.when(F.col("corner") == k, F.col("z"))).alias(name)
 
-    return (z.withColumnRenamed("z", "z00")
-            .join(shifted(1, 0, "z10"), ["box", "i", "j"])
-            .join(shifted(0, 1, "z01"), ["box", "i", "j"])
-            .join(shifted(1, 1, "z11"), ["box", "i", "j"]))
+    quads = spread.groupBy("box", "i", "j").agg(
+        F.count(F.lit(1)).alias("_n"), corner(0, "z00"), corner(1, "z01"), corner(2, "z10"), corner(3, "z11"))
+    return quads.filter(F.col("_n") == 4).select("box", "i", "j", "z00", "z10", "z01", "z11")
 
 
 def with_bilinear_depth(points: DataFrame, lon: str, lat: str, raster: DataFrame,
@@ -198,7 +212,9 @@ def with_bilinear_depth(points: DataFrame, lon: str, lat: str, raster: DataFrame
              .withColumn("_fy", gy - F.col("_j")))
     quads = raster_quads(raster)
     width = 4 * 8 + 3 * 4 + 16
-    q = F.broadcast(quads) if quads.count() * width <= limit else quads
+    # A raster cell has at most one row per raster node, so the node count
+    # (cheap on a stored table) bounds the size of the corner table.
+    q = F.broadcast(quads) if raster.count() * width <= limit else quads
     j = keyed.join(q, (keyed["_box"] == q["box"]) & (keyed["_i"] == q["i"]) & (keyed["_j"] == q["j"]), "left")
     fx, fy = F.col("_fx"), F.col("_fy")
     raw = ((1 - fx) * (1 - fy) * F.col("z00") + fx * (1 - fy) * F.col("z10")
