@@ -122,9 +122,15 @@ def clip_cube(cube: DataFrame, lookup: DataFrame, runs: list[str] | None = None,
         rows = rows.filter(F.col("ocean_time") >= F.lit(ocean_time_of(start)))
     if end is not None:
         rows = rows.filter(F.col("ocean_time") < F.lit(ocean_time_of(end)))
-    joined = rows.join(broadcast_if_small(lookup), ["xi_rho", "eta_rho"])
-    distinct = joined.dropDuplicates(["run", "xi_rho", "eta_rho", "ocean_time", "temp", "area_id"])
-    return distinct.select(
+    # Exact copies are removed on numeric columns only (a hash aggregate
+    # that also combines copies map-side); the lookup's text attributes
+    # join back afterwards, by (cell, polygon), from the same small table.
+    keys = broadcast_if_small(lookup.select("xi_rho", "eta_rho", "area_id"))
+    distinct = (rows.join(keys, ["xi_rho", "eta_rho"])
+                .select("run", "xi_rho", "eta_rho", "ocean_time", "temp", "area_id").distinct())
+    attrs = broadcast_if_small(lookup)
+    joined = distinct.join(attrs, ["xi_rho", "eta_rho", "area_id"])
+    return joined.select(
         "run", "xi_rho", "eta_rho", "ocean_time", ocean_time_date("ocean_time").alias("date"), "temp",
         F.col("Ecosystem_Subarea").alias("Ecosystem_sub"), "lat_rho", "lon_rho", "BSIERP_ID", "depth")
 
