@@ -29,7 +29,7 @@ from seastate.operators.spatial import (
 from seastate.plans import feed
 from seastate.plans.depth_bins import load_depth_bins
 from seastate.plans.grids import BERING_SUBAREAS, cells_east_of_date_line, subarea_polygons, within_bbox
-from seastate.session import broadcast_if_small, run_dir
+from seastate.session import BROADCAST_LIMIT_BYTES, estimated_bytes, run_dir
 from seastate.sources.sinks import overwrite_partitions, read_back, write_table
 from seastate.sources.tables import read_table
 
@@ -106,14 +106,32 @@ def depth_bin_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clip
 
+def year_windows(years: list[int], start: str | None = CLIP_START) -> list[tuple[str, str]]:
+    """Half-open date windows covering the listed calendar years, runs of
+    consecutive years merged, none starting before ``start``."""
+    windows: list[tuple[str, str]] = []
+    for y in sorted(set(years)):
+        lo, hi = f"{y}-01-01", f"{y + 1}-01-01"
+        if start is not None and hi <= start:
+            continue
+        lo = max(lo, start) if start is not None else lo
+        if windows and windows[-1][1] == lo:
+            windows[-1] = (windows[-1][0], hi)
+        else:
+            windows.append((lo, hi))
+    return windows
+
+
 def clip_cube(cube: DataFrame, lookup: DataFrame, runs: list[str] | None = None,
-              start: str | None = CLIP_START, end: str | None = None) -> DataFrame:
+              start: str | None = CLIP_START, end: str | None = None,
+              windows: list[tuple[str, str]] | None = None) -> DataFrame:
     """Cube rows of the lookup cells, dated, with ``run`` kept.
 
-    The run list and the time window become predicates on the cube scan.
-    Exact copies in the cube are removed after the join (on the clipped
-    rows only), keyed together with the matched polygon so that a cell in
-    two polygons still yields two rows.
+    The run list and the time window (or the half-open ``windows``, ISO
+    dates) become predicates on the cube scan.  Exact copies in the cube
+    are removed after the join (on the clipped rows only), keyed together
+    with the matched polygon so that a cell in two polygons still yields
+    two rows.
     """
     rows = cube
     if runs is not None:
@@ -122,23 +140,32 @@ def clip_cube(cube: DataFrame, lookup: DataFrame, runs: list[str] | None = None,
         rows = rows.filter(F.col("ocean_time") >= F.lit(ocean_time_of(start)))
     if end is not None:
         rows = rows.filter(F.col("ocean_time") < F.lit(ocean_time_of(end)))
+    if windows is not None:
+        inside = F.lit(False)
+        for lo, hi in windows:
+            inside = inside | ((F.col("ocean_time") >= F.lit(ocean_time_of(lo)))
+                               & (F.col("ocean_time") < F.lit(ocean_time_of(hi))))
+        rows = rows.filter(inside)
+    small = estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
     # Exact copies are removed on numeric columns only (a hash aggregate
     # that also combines copies map-side); the lookup's text attributes
     # join back afterwards, by (cell, polygon), from the same small table.
-    keys = broadcast_if_small(lookup.select("xi_rho", "eta_rho", "area_id"))
-    distinct = (rows.join(keys, ["xi_rho", "eta_rho"])
+    distinct = (rows.join(side(lookup.select("xi_rho", "eta_rho", "area_id")), ["xi_rho", "eta_rho"])
                 .select("run", "xi_rho", "eta_rho", "ocean_time", "temp", "area_id").distinct())
-    attrs = broadcast_if_small(lookup)
-    joined = distinct.join(attrs, ["xi_rho", "eta_rho", "area_id"])
+    joined = distinct.join(side(lookup), ["xi_rho", "eta_rho", "area_id"])
     return joined.select(
         "run", "xi_rho", "eta_rho", "ocean_time", ocean_time_date("ocean_time").alias("date"), "temp",
         F.col("Ecosystem_Subarea").alias("Ecosystem_sub"), "lat_rho", "lon_rho", "BSIERP_ID", "depth")
 
 
 def hindcast_clip(spark: SparkSession, data_dir: str, lookup: DataFrame, start: str | None = CLIP_START,
-                  end: str | None = None) -> DataFrame:
+                  end: str | None = None, windows: list[tuple[str, str]] | None = None) -> DataFrame:
     cube = read_table(spark, data_dir, "bottom_temp_cube")
-    return clip_cube(cube, lookup, [HINDCAST], start, end).drop("run")
+    return clip_cube(cube, lookup, [HINDCAST], start, end, windows).drop("run")
 
 
 def write_clip(clip: DataFrame, path: str) -> None:
@@ -167,12 +194,12 @@ def refresh_clip_years(spark: SparkSession, data_dir: str, lookup: DataFrame, ta
     todo = sorted(set(years))
     for k in range(0, len(todo), years_per_job):
         chunk = todo[k:k + years_per_job]
-        parts = None
-        for y in chunk:
-            part = hindcast_clip(spark, data_dir, lookup, start=max(f"{y}-01-01", CLIP_START), end=f"{y + 1}-01-01")
-            parts = part if parts is None else parts.unionByName(part)
-        with_year = parts.withColumn("year", F.year("date"))
-        overwrite_partitions(with_year, table, ["year"])
+        windows = year_windows(chunk)
+        if not windows:
+            continue
+        # One scan per chunk: the years' time ranges reach Parquet as one predicate.
+        part = hindcast_clip(spark, data_dir, lookup, start=None, windows=windows)
+        overwrite_partitions(part.withColumn("year", F.year("date")), table, ["year"])
 
 
 def hindcast_years(spark: SparkSession, data_dir: str) -> list[int]:

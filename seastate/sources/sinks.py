@@ -3,6 +3,11 @@
 Partitioned tables are written with dynamic partition overwrite, so a
 job replaces exactly the partitions it produces and a rerun of the same
 job on the same input leaves the same table.
+
+Before a partitioned write the rows are rebalanced on the partition
+columns: adaptive execution then merges small shuffle partitions and
+splits large ones, so each task writes few partition folders (few files)
+and a large partition value is spread over several tasks instead of one.
 """
 
 from __future__ import annotations
@@ -12,25 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write (replace) a whole Parquet table."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay as they are."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))
 
 
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    w = df.write.mode("append")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
