@@ -216,6 +216,36 @@ def daily_baseline_anomaly(spark: SparkSession, data_dir: str, first_year: int =
                     (F.col("meansst") - F.col("baseline_mean")).alias("anomaly"))
 
 
+# ---------------------------------------------------------------- long-term trend
+
+# A season counts towards the trend only with at least this many days of data.
+MIN_SEASON_DAYS = 300
+
+
+def season_means(clean: DataFrame) -> DataFrame:
+    """Mean SST and number of valued days per region and December-November season."""
+    return clean.groupBy("esr_region", season_year("read_date", DECEMBER).alias("season_year")).agg(
+        F.avg("meansst").alias("mean_sst"), F.count("meansst").alias("days"))
+
+
+def with_decadal_trend(seasons: DataFrame, min_days: int = MIN_SEASON_DAYS) -> DataFrame:
+    """Add ``trend_per_decade``: least-squares slope of the seasonal mean on
+    the season year, times ten, over the region's seasons with at least
+    ``min_days`` valued days (null with fewer than two such seasons).  The
+    window holds one row per season of one region."""
+    full = F.col("days") >= min_days
+    by_region = Window.partitionBy("esr_region")
+    slope = F.regr_slope(F.when(full, F.col("mean_sst")), F.when(full, F.col("season_year").cast("double")))
+    return seasons.withColumn("trend_per_decade", slope.over(by_region) * 10)
+
+
+def regional_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mean SST per regional series with its long-term trend."""
+    t = with_decadal_trend(season_means(load_clean(spark, data_dir)))
+    return t.select("esr_region", F.col("season_year").cast("int"), "mean_sst",
+                    F.col("days").cast("long"), "trend_per_decade")
+
+
 # ---------------------------------------------------------------- overlay
 
 def overlay_series(daily: DataFrame, regions: list[str], first_year: int, last_year: int,
