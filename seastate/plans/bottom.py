@@ -231,6 +231,29 @@ def weekly_means(clip: DataFrame, keys: tuple[str, ...] = ("date", "Ecosystem_su
     return deep.groupBy(*keys).agg(strict_mean("temp").alias("meanbt"), F.count(F.lit(1)).alias("cells"))
 
 
+# Bottom water colder than this (degrees C) belongs to the cold pool.
+COLD_POOL_MAX_TEMP = 2.0
+
+
+def cold_pool_extent(clip: DataFrame, max_temp: float = COLD_POOL_MAX_TEMP) -> DataFrame:
+    """Per week and subarea, over cells 10-200 m deep: cells with a row,
+    cells with a temperature, cells colder than ``max_temp`` and the cold
+    share of the cells with a temperature.  A cell inside two polygons of
+    one subarea counts once."""
+    cells = (clip.filter(F.col("depth").between(-200, -10))
+             .select("date", "Ecosystem_sub", "xi_rho", "eta_rho", "temp").distinct())
+    g = cells.groupBy("date", "Ecosystem_sub").agg(
+        F.count(F.lit(1)).alias("cells"), F.count("temp").alias("cells_with_temp"),
+        F.count_if(F.col("temp") < max_temp).alias("cold_cells"))
+    return g.select("date", "Ecosystem_sub", "cells", "cells_with_temp", "cold_cells",
+                    F.try_divide(F.col("cold_cells"), F.col("cells_with_temp").cast("double")).alias("cold_share"))
+
+
+def bottom_cold_pool_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cold-pool extent (bottom water below 2 C) per Bering Sea subarea."""
+    return cold_pool_extent(hindcast_clip(spark, data_dir, lookup_table(spark, data_dir)))
+
+
 def weekly_bottom_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly mean bottom temperature per Bering Sea subarea."""
     clip = hindcast_clip(spark, data_dir, lookup_table(spark, data_dir))

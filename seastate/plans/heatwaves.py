@@ -142,6 +142,28 @@ def heatwave_season_report(spark: SparkSession, data_dir: str, out_dir: str | No
                                               "thresh_4x", "category", "event_no"])
 
 
+def event_categories(cats: DataFrame, ev: DataFrame) -> DataFrame:
+    """Per event: the highest category reached on any of its days and the
+    number of days in each category (bridged gap days count as none)."""
+    days = hw.event_days(ev, "region").join(cats.select("region", "t", "category"), ["region", "t"], "left")
+    rank = F.array_position(F.array(*[F.lit(c) for c in hw.CATEGORY_NAMES]), F.col("category"))
+    peak = F.max(F.when(rank > 0, rank))
+    names = F.array(*[F.lit(c) for c in hw.CATEGORY_NAMES])
+    counts = [F.count_if(F.col("category") == c).alias(f"{c.lower()}_days") for c in hw.CATEGORY_NAMES]
+    out = days.groupBy("region", "event_no").agg(
+        F.min("t").alias("date_start"), F.max("t").alias("date_end"), peak.alias("_peak"), *counts)
+    return out.select("region", "event_no", "date_start", "date_end",
+                      F.when(F.col("_peak").isNotNull(), F.element_at(names, F.col("_peak").cast("int")))
+                       .alias("peak_category"),
+                      *[f"{c.lower()}_days" for c in hw.CATEGORY_NAMES])
+
+
+def heatwave_event_categories(spark: SparkSession, data_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """Peak category and days per category of every heatwave event."""
+    waves = _feed_heatwaves(spark, data_dir, regions)
+    return event_categories(waves.categories(), waves.events())
+
+
 # ---------------------------------------------------------------- all areas
 
 def area_series(spark: SparkSession, data_dir: str) -> DataFrame:
