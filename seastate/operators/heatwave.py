@@ -124,6 +124,50 @@ def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = M
              "intensity_max", "intensity_mean")
 
 
+def event_metrics(days: DataFrame, ev: DataFrame, key: str) -> DataFrame:
+    """Further metrics of each event of ``ev`` over the day rows ``days``.
+
+    Anomalies are temp - seas (``rel`` forms use temp - thresh) over the
+    event's days with a value.  ``date_peak`` is the earliest day of the
+    largest anomaly.  Onset rate: the peak anomaly minus the mean anomaly
+    of the first day and the day before, per day from that midpoint to the
+    peak; decline rate likewise towards the last day and the day after.
+    A rate is null when its outer day has no value (series edge, gap).
+    Each event is expanded to its days plus one either side and joined to
+    the day rows on (key, day), so the work grows with event days only.
+    """
+    start, end = F.col("date_start"), F.col("date_end")
+    span = ev.select(key, "event_no", "date_start", "date_end",
+                     F.explode(F.sequence(F.date_sub(start, 1), F.date_add(end, 1))).alias("t"))
+    values = days.select(key, "t", (F.col("temp") - F.col("seas")).alias("_anom"),
+                         (F.col("temp") - F.col("thresh")).alias("_rel"))
+    j = span.join(values, [key, "t"], "left")
+    inside = F.col("t").between(start, end)
+    anom = F.when(inside, F.col("_anom"))
+    rel = F.when(inside, F.col("_rel"))
+
+    def on_day(day: Column) -> Column:
+        return F.max(F.when(F.col("t") == day, F.col("_anom")))
+
+    # min_by skips null orderings, so days without a value never peak.
+    peak_order = F.when(anom.isNotNull(), F.struct(F.negative(anom), F.col("t")))
+    m = j.groupBy(key, "event_no", "date_start", "date_end").agg(
+        F.min_by("t", peak_order).alias("date_peak"),
+        F.max(anom).alias("intensity_max"), F.avg(anom).alias("intensity_mean"),
+        F.stddev_samp(anom).alias("intensity_sd"), F.sum(anom).alias("intensity_cumulative"),
+        F.max(rel).alias("intensity_max_relthresh"), F.avg(rel).alias("intensity_mean_relthresh"),
+        on_day(F.date_sub(start, 1)).alias("_before"), on_day(start).alias("_first"),
+        on_day(end).alias("_last"), on_day(F.date_add(end, 1)).alias("_after"))
+    peak = F.col("intensity_max")
+    onset = (peak - (F.col("_before") + F.col("_first")) / 2) / (F.datediff("date_peak", start) + 0.5)
+    decline = (peak - (F.col("_last") + F.col("_after")) / 2) / (F.datediff(end, "date_peak") + 0.5)
+    return m.select(key, "event_no", "date_start", "date_peak", "date_end",
+                    (F.datediff(end, start) + 1).cast("int").alias("duration"),
+                    "intensity_max", "intensity_mean", "intensity_sd", "intensity_cumulative",
+                    "intensity_max_relthresh", "intensity_mean_relthresh",
+                    onset.alias("rate_onset"), decline.alias("rate_decline"))
+
+
 def event_days(ev: DataFrame, key: str) -> DataFrame:
     """One row per day inside an event: key, t, event_no, date_start."""
     return ev.select(key, "event_no", "date_start",

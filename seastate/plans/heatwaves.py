@@ -164,6 +164,13 @@ def heatwave_event_categories(spark: SparkSession, data_dir: str, regions: list[
     return event_categories(waves.categories(), waves.events())
 
 
+def heatwave_event_metrics(spark: SparkSession, data_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """Peak day, cumulative and threshold-relative intensities, and onset
+    and decline rates of every heatwave event of the subregions."""
+    waves = _feed_heatwaves(spark, data_dir, regions)
+    return hw.event_metrics(waves.days, hw.events(waves.days, "region"), "region")
+
+
 # ---------------------------------------------------------------- all areas
 
 def area_series(spark: SparkSession, data_dir: str) -> DataFrame:
