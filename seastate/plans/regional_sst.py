@@ -246,6 +246,40 @@ def regional_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("days").cast("long"), "trend_per_decade")
 
 
+# Calendar years of the monthly climatology.
+MONTHLY_BASELINE = (1986, 2015)
+
+
+def monthly_anomaly(clean: DataFrame, first_year: int = MONTHLY_BASELINE[0],
+                    last_year: int = MONTHLY_BASELINE[1]) -> DataFrame:
+    """Monthly mean SST per region against the same month's baseline.
+
+    The baseline is the mean of the finite monthly means of calendar
+    years ``first_year``..``last_year`` per region and month.  Both
+    aggregates combine map-side and the join pairs one row per region and
+    month, so a region holding most of the rows costs no more than others.
+    """
+    months = clean.groupBy("esr_region", F.year("read_date").alias("year"), F.month("read_date").alias("month")) \
+        .agg(F.avg("meansst").alias("mean_sst"), F.count("meansst").alias("days"))
+    finite = F.col("mean_sst").isNotNull() & ~F.isnan("mean_sst")
+    base = (months.filter(F.col("year").between(first_year, last_year) & finite)
+            .groupBy("esr_region", "month")
+            .agg(F.avg("mean_sst").alias("baseline_sst"), F.count(F.lit(1)).alias("baseline_years")))
+    b = base.select(F.col("esr_region").alias("_region"), F.col("month").alias("_month"),
+                    "baseline_sst", "baseline_years")
+    # A null region code is a series of its own: null-safe keys.
+    j = months.join(b, months["esr_region"].eqNullSafe(b["_region"]) & (months["month"] == b["_month"]), "left")
+    return j.select("esr_region", F.col("year").cast("int"), F.col("month").cast("int"), "mean_sst",
+                    F.col("days").cast("long"), "baseline_sst",
+                    F.coalesce("baseline_years", F.lit(0)).cast("long").alias("baseline_years"),
+                    (F.col("mean_sst") - F.col("baseline_sst")).alias("anomaly"))
+
+
+def monthly_sst_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean SST per regional series against its 1986-2015 mean."""
+    return monthly_anomaly(load_clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------- overlay
 
 def overlay_series(daily: DataFrame, regions: list[str], first_year: int, last_year: int,
