@@ -50,10 +50,13 @@ def subarea_means(grid: DataFrame, members: DataFrame) -> DataFrame:
     """Per time step and subarea: cells, cells with a value, the plain and
     the cos(latitude)-weighted mean anomaly (cell area shrinks with the
     cosine of latitude on a regular lon/lat grid) and the largest anomaly.
-    Exact copies of grid rows count once.  The aggregates are combined
-    map-side, so a subarea with most of the cells is never gathered."""
-    rows = grid.select("time", "latitude", "longitude", "sstAnom").distinct()
-    j = rows.join(members, ["latitude", "longitude"])
+    Exact copies of grid rows count once.  Rows are matched to their
+    subareas first (map-side when the membership table is broadcast), so
+    only cells inside a subarea reach the de-duplication shuffle; the
+    aggregates are combined map-side, so a subarea with most of the cells
+    is never gathered."""
+    rows = grid.select("time", "latitude", "longitude", "sstAnom")
+    j = rows.join(members, ["latitude", "longitude"]).distinct()
     w = F.cos(F.radians("latitude"))
     valued = F.col("sstAnom").isNotNull()
     return j.groupBy("time", "Ecosystem", "Ecosystem_sub").agg(
