@@ -124,7 +124,8 @@ def year_windows(years: list[int], start: str | None = CLIP_START) -> list[tuple
 
 def clip_cube(cube: DataFrame, lookup: DataFrame, runs: list[str] | None = None,
               start: str | None = CLIP_START, end: str | None = None,
-              windows: list[tuple[str, str]] | None = None) -> DataFrame:
+              windows: list[tuple[str, str]] | None = None,
+              broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Cube rows of the lookup cells, dated, with ``run`` kept.
 
     The run list and the time window (or the half-open ``windows``, ISO
@@ -146,17 +147,23 @@ def clip_cube(cube: DataFrame, lookup: DataFrame, runs: list[str] | None = None,
             inside = inside | ((F.col("ocean_time") >= F.lit(ocean_time_of(lo)))
                                & (F.col("ocean_time") < F.lit(ocean_time_of(hi))))
         rows = rows.filter(inside)
-    small = estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    # Exact copies are removed on numeric columns only (a hash aggregate
-    # that also combines copies map-side); the lookup's text attributes
-    # join back afterwards, by (cell, polygon), from the same small table.
-    distinct = (rows.join(side(lookup.select("xi_rho", "eta_rho", "area_id")), ["xi_rho", "eta_rho"])
-                .select("run", "xi_rho", "eta_rho", "ocean_time", "temp", "area_id").distinct())
-    joined = distinct.join(side(lookup), ["xi_rho", "eta_rho", "area_id"])
+    copy_key = ["run", "xi_rho", "eta_rho", "ocean_time", "temp", "area_id"]
+    if estimated_bytes(lookup) <= broadcast_limit:
+        # Exact copies are removed on numeric columns only (a hash
+        # aggregate that also combines copies map-side); the lookup's text
+        # attributes join back afterwards, by (cell, polygon), from the
+        # same broadcast table.
+        cells = F.broadcast(lookup.select("xi_rho", "eta_rho", "area_id"))
+        distinct = rows.join(cells, ["xi_rho", "eta_rho"]).select(*copy_key).distinct()
+        joined = distinct.join(F.broadcast(lookup), ["xi_rho", "eta_rho", "area_id"])
+    else:
+        # A lookup beyond the limit: the cube is hashed by cell once; the
+        # join with the whole lookup and the copy removal (keyed on the
+        # cell and more) both reuse that partitioning.  The lookup holds
+        # one row per (cell, polygon), so keeping the first row of each
+        # copy key keeps its attributes.
+        by_cell = rows.repartition("xi_rho", "eta_rho")
+        joined = by_cell.join(lookup, ["xi_rho", "eta_rho"]).dropDuplicates(copy_key)
     return joined.select(
         "run", "xi_rho", "eta_rho", "ocean_time", ocean_time_date("ocean_time").alias("date"), "temp",
         F.col("Ecosystem_Subarea").alias("Ecosystem_sub"), "lat_rho", "lon_rho", "BSIERP_ID", "depth")

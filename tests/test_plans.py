@@ -41,3 +41,26 @@ def test_chlorophyll_merge_shuffles_the_cube_once(spark, data_root):
     # reused by its de-duplication and by the join, and the lookup's.
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "SortMergeJoin" in plan and "pixel" in plan
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_bottom_clip_beyond_the_broadcast_limit(spark, data_root, tmp_path):
+    from seastate.plans import bottom
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = f"{data_root}/{folder}"
+        lookup = bottom.write_lookup(spark, data_dir, str(tmp_path / folder / "lookup"))
+        cube = read_table(spark, data_dir, "bottom_temp_cube")
+        small = bottom.clip_cube(cube, lookup)
+        large = bottom.clip_cube(cube, lookup, broadcast_limit=0)
+        want = _rows(small)
+        assert want, folder
+        assert _rows(large) == want, folder
+    with _no_broadcast(spark):
+        plan = _plan(bottom.clip_cube(cube, lookup, broadcast_limit=0))
+    # The cube's repartition by cell, reused by the join and the copy
+    # removal, and the lookup's side of the join.
+    assert plan.count("Exchange hashpartitioning") == 2, plan
