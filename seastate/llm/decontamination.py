@@ -3,8 +3,8 @@
 The test items form an inverted index whose posting lists are cut into blocks
 that know their largest score.  Every training text is read as overlapping
 passages long enough to hold any item whole, and each passage is a query.  A
-first bound, the sum of the largest scores of a passage's terms, drops most
-passages at once; block-max WAND retrieves every item above the threshold for
+first bound per group of items, the largest scores of the passage's rarer terms and
+what the widespread ones can add to any item, drops most passages at once; block-max WAND retrieves every item above the threshold for
 the rest.  The threshold is a share of the score the item's own text gets, so it
 means the same for long and short items.
 
@@ -34,7 +34,11 @@ from seastate.llm.common import shipped, slices, table
 
 K1, B = 1.2, 0.75
 # Share of an item's own score that a passage has to reach.
-THRESHOLD = 0.5
+THRESHOLD = 0.6
+# Score that widespread terms may add up to before they count one by one in the first bound.
+COMMON = 0.3
+# Groups of items that the first bound tells apart.
+GROUPS = 256
 SHINGLE, OVERLAP = 5, 0.8
 # Words from one passage to the next; passages are longer by the longest item.
 STRIDE = 128
@@ -80,6 +84,25 @@ class Index:
         self.scores = {t: [s for _, s in p] for t, p in postings.items()}
         self.block_most = {t: [max(s[k:k + BLOCK]) for k in range(0, len(s), BLOCK)] for t, s in self.scores.items()}
         self.most = np.array([max(self.scores[t]) for t in range(len(self.terms))])
+        # The most widespread terms together give no item more than `common`.
+        self.rare, gained = np.ones(len(self.terms), bool), np.zeros(len(items))
+        self.common = 0.0
+        for t in sorted(postings, key=lambda t: -len(postings[t])):
+            gained[self.items[t]] += self.scores[t]
+            if gained.max() > COMMON:
+                break
+            self.rare[t], self.common = False, float(gained.max())
+        # Per rarer term, its largest score in each group of neighbouring items.
+        size = max(1, -(-len(items) // GROUPS))
+        grouped = [{} if self.rare[t] else None for t in range(len(self.terms))]
+        for t, best in enumerate(grouped):
+            for item, score in zip(self.items[t], self.scores[t]) if best is not None else ():
+                best[item // size] = max(best.get(item // size, 0.0), score)
+        self.groups = len(items) // size + 1
+        self.held = np.array([len(best or ()) for best in grouped], np.int64)
+        self.held_from = np.cumsum(self.held) - self.held
+        self.held_group = np.array([g for best in grouped for g in best or ()], np.int64)
+        self.held_most = np.array([m for best in grouped for m in (best or {}).values()])
 
     def retrieve(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
         """All items scoring at least ``threshold`` for the terms, by block-max WAND."""
@@ -145,7 +168,11 @@ class Index:
         out: dict[tuple[int, int], tuple[float, float]] = {}
         if not len(first):
             return []
-        bound = np.add.reduceat(self.most[term], first)
+        times = self.held[term]
+        entry = np.repeat(self.held_from[term] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        place = np.repeat(np.repeat(np.arange(len(first)), np.diff(first, append=len(term))), times)
+        sums = np.bincount(place * self.groups + self.held_group[entry], self.held_most[entry], len(first) * self.groups)
+        bound = self.common + sums.reshape(len(first), self.groups).max(axis=1)
         ends = np.append(first[1:], len(pairs))
         for k in np.flatnonzero(bound >= threshold - 1e-9).tolist():
             text, start = windows[passage[first[k]]]

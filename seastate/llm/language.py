@@ -12,7 +12,8 @@ the training counts, and the allowance shrinks with the square root of the
 length.
 
 Null texts and texts without a letter are ``und`` with score 0 and are
-rejected; so is everything if nothing is labelled.  Equal entropies go to the
+rejected.  Without labelled rows every text is ``und``, and those with a letter
+are accepted.  Equal entropies go to the
 first language in alphabetical order.  Rows are returned as often as they occur.
 """
 
@@ -214,25 +215,33 @@ def train(documents: DataFrame, cells: int = MODEL_CELLS) -> Model:
     return fit(np.array(kept["lang"].to_pylist(), object), kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
 
 
+def judge(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score, cross-entropy and acceptance of each text."""
+    texts = [text or "" for text in texts]
+    lettered = [i for i, text in enumerate(texts) if LETTER.search(text)]
+    lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
+    entropy, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
+    if lettered and not model.langs:
+        accepted[lettered] = True
+    elif lettered:
+        loss = model.entropies([texts[i] for i in lettered])
+        best, n = loss.argmin(axis=1), np.array([len(texts[i]) for i in lettered])
+        low = loss[np.arange(len(best)), best]
+        lang[lettered] = np.array(model.langs, object)[best]
+        score[lettered] = 1 / np.exp(-np.minimum((loss - low[:, None]) * n[:, None], 700)).sum(axis=1)
+        entropy[lettered] = low
+        accepted[lettered] = low <= model.mean[best] * (1 + EXCESS) + ERRORS * model.spread[best] / np.sqrt(n)
+    return lang, score, entropy, accepted
+
+
 def identify(documents: DataFrame, model: Model) -> DataFrame:
     """One row per document: predicted language, score, cross-entropy and acceptance."""
-    shared = shipped(documents.sparkSession, model)
+    sent = shipped(documents.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared()
+        model = sent()
         for batch in (part for whole in batches for part in slices(whole)):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            lettered = [i for i, text in enumerate(texts) if model.langs and LETTER.search(text)]
-            lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
-            entropy, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
-            if lettered:
-                loss = model.entropies([texts[i] for i in lettered])
-                best, n = loss.argmin(axis=1), np.array([len(texts[i]) for i in lettered])
-                low = loss[np.arange(len(best)), best]
-                lang[lettered] = np.array(model.langs, object)[best]
-                score[lettered] = 1 / np.exp(-np.minimum((loss - low[:, None]) * n[:, None], 700)).sum(axis=1)
-                entropy[lettered] = low
-                accepted[lettered] = low <= model.mean[best] * (1 + EXCESS) + ERRORS * model.spread[best] / np.sqrt(n)
+            lang, score, entropy, accepted = judge(model, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(entropy, from_pandas=True),
                  pa.array(accepted)], ["doc_id", "lang_pred", "score", "entropy", "accepted"])
@@ -247,3 +256,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train(documents.filter(~held_out(F.col("doc_id"))))
     found = identify(documents, model)
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "entropy", "accepted")
+
+
+def keep_accepted(documents: DataFrame) -> DataFrame:
+    """The documents in one of the labelled languages.
+
+    Judged in place, so rows keep all their columns and no text is moved;
+    without labelled rows nothing can be judged and all texts with a letter stay.
+    """
+    model = train(documents)
+    sent = shipped(documents.sparkSession, model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = sent()
+        for batch in (part for whole in batches for part in slices(whole)):
+            yield batch.filter(pa.array(judge(model, batch.column("text").to_pylist())[3], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
