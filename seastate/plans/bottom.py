@@ -189,24 +189,24 @@ def bottom_cube_clip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, path, CLIP_COLUMNS)
 
 
-def refresh_clip_years(spark: SparkSession, data_dir: str, lookup: DataFrame, table: str,
-                       years: list[int], years_per_job: int = 8) -> None:
+def refresh_clip_years(spark: SparkSession, data_dir: str, lookup: DataFrame, table: str, years: list[int]) -> None:
     """Replace the listed years' partitions of the clipped table.
 
-    Each job recomputes whole years from the cube (the time window is
-    pushed into the scan) and replaces only those partitions, so a stop
-    leaves every partition either old or new, and a rerun converges to
-    the same table.
+    One scan of the cube recomputes them all (the years' time ranges are pushed
+    into it) and replaces only those partitions; a listed year without rows
+    gets an empty one.  A stop leaves every partition either old or new, and
+    a rerun converges to the same table.
     """
-    todo = sorted(set(years))
-    for k in range(0, len(todo), years_per_job):
-        chunk = todo[k:k + years_per_job]
-        windows = year_windows(chunk)
-        if not windows:
-            continue
-        # One scan per chunk: the years' time ranges reach Parquet as one predicate.
-        part = hindcast_clip(spark, data_dir, lookup, start=None, windows=windows)
-        overwrite_partitions(part.withColumn("year", F.year("date")), table, ["year"])
+    windows = year_windows(sorted(set(years)))
+    if not windows:
+        return
+    part = hindcast_clip(spark, data_dir, lookup, start=None, windows=windows)
+    overwrite_partitions(part.withColumn("year", F.year("date")), table, ["year"])
+    axis = time_axis(read_table(spark, data_dir, "bottom_temp_cube"))
+    present = {r["y"] for r in axis.select(F.year("date").alias("y")).distinct().collect()}
+    held = {r["year"] for r in spark.read.parquet(table).select("year").distinct().collect()}
+    for year in sorted((set(years) & held) - present):
+        write_table(part.limit(0), f"{table}/year={year}")
 
 
 def hindcast_years(spark: SparkSession, data_dir: str) -> list[int]:
@@ -221,11 +221,12 @@ def bottom_clip_year_refresh(spark: SparkSession, data_dir: str, years: list[int
                              table: str | None = None) -> DataFrame:
     """Re-clip the listed years (default all) into the clipped table."""
     lookup = lookup_table(spark, data_dir)
+    listed = years if years is not None else hindcast_years(spark, data_dir)
     if table is None:
         table = run_dir(spark, "bottom_cube_clip")
         write_clip(hindcast_clip(spark, data_dir, lookup), table)
-    listed = years if years is not None else hindcast_years(spark, data_dir)
-    refresh_clip_years(spark, data_dir, lookup, table, listed)
+    else:
+        refresh_clip_years(spark, data_dir, lookup, table, listed)
     t = spark.read.parquet(table)
     return t.filter(F.col("year").isin(listed)).select("year", *CLIP_COLUMNS)
 

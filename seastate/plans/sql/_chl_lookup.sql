@@ -18,15 +18,15 @@ cl_rings AS (
     SELECT h.longitude, h.latitude, a.* FROM cl_hits h JOIN marine_areas a USING (area_id)
 ), cl_eco AS (
     SELECT longitude, latitude, Ecosystem_Area AS Ecosystem, Ecosystem_Subarea AS Ecosystem_sub FROM cl_m
-    WHERE Ecosystem_Area IS NOT NULL OR Ecosystem_Subarea IS NOT NULL
+    WHERE Ecosystem_Area IS NOT NULL
 ), cl_rep AS (
     SELECT longitude, latitude, NMFS_REP_AREA AS nmfsarea FROM cl_m WHERE NMFS_REP_AREA IS NOT NULL
 ), cl_stat AS (
     SELECT longitude, latitude, STAT_AREA AS stat_area, WATERS_COD AS statefed FROM cl_m
-    WHERE STAT_AREA IS NOT NULL OR WATERS_COD IS NOT NULL
+    WHERE STAT_AREA IS NOT NULL
 ), cl_res AS (
     SELECT longitude, latitude, BSIERP_Region_Name AS bsierp_name, BSIERP_ID AS bsierp_id FROM cl_m
-    WHERE BSIERP_Region_Name IS NOT NULL OR BSIERP_ID IS NOT NULL
+    WHERE BSIERP_Region_Name IS NOT NULL
 ), cl_pts AS (
     SELECT longitude, latitude FROM cl_eco UNION SELECT longitude, latitude FROM cl_rep
     UNION SELECT longitude, latitude FROM cl_stat UNION SELECT longitude, latitude FROM cl_res

@@ -57,3 +57,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to the end at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
