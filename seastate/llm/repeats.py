@@ -151,8 +151,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, start
         lanes = int(np.searchsorted(-sizes, -step, side="left"))
         at = starts[:lanes] + step
         near, have = before[at], carried[:lanes]
-        have = np.where(have == most, 0, np.maximum(have - 1, 0))
+        afresh = np.flatnonzero((have == most) & (ranks[at] != ranks[near]))
+        have = np.maximum(have - 1, 0)
         have[ranks[at] == ranks[near]] = most
+        if len(afresh):
+            reach = np.arange(most)
+            same = padded[at[afresh, None] + reach] == other[near[afresh, None] + reach]
+            have[afresh] = np.where(same.all(axis=1), most, same.argmin(axis=1))
         open_ = np.flatnonzero(have < most)
         while len(open_):
             open_ = open_[padded[at[open_] + have[open_]] == other[near[open_] + have[open_]]]
