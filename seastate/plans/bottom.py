@@ -398,6 +398,43 @@ def depth_bin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return j.select("date", "eco2", "meanbt", "sst", (F.col("sst") - F.col("meanbt")).alias("diff"))
 
 
+def with_smooth_trends(values: DataFrame, key: str, columns: list[str], half_window_days: int = 182) -> DataFrame:
+    """Add ``<column>_trend`` per column: a smooth curve over ``date`` per series.
+
+    The curve is the series' least-squares line plus the centred one-year
+    running mean of what the line leaves over, so a straight line stays as it
+    is up to both ends.  Null with values on fewer than two dates.
+    """
+    day = F.unix_date("date")
+    whole = Window.partitionBy(key)
+    near = whole.orderBy(day).rangeBetween(-half_window_days, half_window_days)
+    lines = values.withColumns({f"_{c}": F.regr_intercept(c, day).over(whole) + F.regr_slope(c, day).over(whole) * day
+                                for c in columns})
+    return lines.select(*values.columns, *[
+        (F.col(f"_{c}") + F.coalesce(F.avg(F.col(c) - F.col(f"_{c}")).over(near), F.lit(0.0))).alias(f"{c}_trend")
+        for c in columns])
+
+
+def depth_bin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth trend of bottom temperature and of surface minus bottom per depth bin."""
+    return with_smooth_trends(depth_bin_comparison(spark, data_dir).drop("sst"), "eco2", ["meanbt", "diff"])
+
+
+# ---------------------------------------------------------------- trend per cell
+
+def cell_trends(clip: DataFrame) -> DataFrame:
+    """Mean and least-squares trend per decade of each cell's yearly mean bottom temperature."""
+    cell = ["xi_rho", "eta_rho", "Ecosystem_sub", "lon_rho", "lat_rho", "depth"]
+    yearly = clip.groupBy(*cell, F.year("date").alias("year")).agg(F.avg("temp").alias("mean"))
+    return yearly.groupBy(*cell).agg(F.count("mean").alias("years"), F.avg("mean").alias("mean_temp"),
+                                     (F.regr_slope("mean", "year") * 10).alias("trend"))
+
+
+def bottom_trend_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the sea floor warms at every model cell of the two Bering Sea subareas."""
+    return cell_trends(hindcast_clip(spark, data_dir, lookup_table(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- whole job
 
 def season_metrics_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

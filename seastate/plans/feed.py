@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from seastate.functions.dates import parse_iso_timestamp, utc_date
 from seastate.plans.regional_sst import overlay_series
 from seastate.session import run_dir
-from seastate.sources.sinks import append_table, overwrite_partitions, read_back, table_exists
+from seastate.sources.sinks import append_missing, append_table, overwrite_partitions, read_back, staged, table_exists
 from seastate.sources.tables import read_table
 
 # Records are parsed as text first so that one odd value cannot null a page.
 RECORD_SCHEMA = "array<struct<READ_DATE:string,MEANSST:string,ECOSYSTEM_SUB:string>>"
 RECORD_COLUMNS = ["page_id", "position", "fetched_at", "read_ts", "date", "meansst", "ecosystem_sub", "valid"]
+RECORD_KEY = ["page_id", "position"]
 DAILY_COLUMNS = ["ecosystem_sub", "date", "meansst", "page_id", "fetched_at"]
 BERING_SUBREGIONS = ["Northern Bering Sea", "Southeastern Bering Sea"]
 
@@ -83,31 +84,31 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
 
     Order of work, each step safe to repeat after a stop:
 
-    1. pages already listed in ``processed_pages`` are skipped;
-    2. valid records are appended to ``records`` (partitioned by year),
-       invalid ones to ``quarantine`` with their page id;
+    1. pages already listed in ``processed_pages`` are skipped; the others
+       are parsed once;
+    2. valid records go to ``records`` (partitioned by year), invalid ones to
+       ``quarantine`` with their page id; a record already there, known by
+       page id and position, is not added again;
     3. for every year touched, the year's partition of ``daily`` is
        recomputed from ``records`` and replaced;
     4. the page ids are appended to ``processed_pages``.
 
-    A stop before step 4 makes the next run re-apply the same pages; the
-    max-by rule makes that harmless, and step 3 always rebuilds a touched
-    year from the full record history, never from a half-written table.
+    A stop before step 4 makes the next run repeat the same pages and leaves
+    the tables an undisturbed run would have written.
     """
     p = feed_table_paths(table_dir)
     new_pages = pages.select("page_id", "fetched_at", "body")
     if table_exists(spark, p["processed"]):
         done = spark.read.parquet(p["processed"]).select("page_id")
         new_pages = new_pages.join(done, "page_id", "left_anti")
-    recs = page_records(new_pages).withColumn("year", F.year("date"))
-    append_table(recs.filter("valid").drop("valid", "read_ts"), p["records"], partition_by=["year"])
-    append_table(recs.filter(~F.col("valid")).drop("year"), p["quarantine"])
-    if table_exists(spark, p["records"]):
-        all_recs = spark.read.parquet(p["records"])
+    with staged(page_records(new_pages).withColumn("year", F.year("date")), "feed_records") as recs:
+        valid = recs.filter("valid").drop("valid", "read_ts")
+        append_missing(valid, p["records"], RECORD_KEY, ["year"])
+        append_missing(recs.filter(~F.col("valid")).drop("year"), p["quarantine"], RECORD_KEY)
         # The touched years are a handful of values, used for partition pruning.
-        touched = [r[0] for r in recs.filter("valid").select("year").distinct().collect()]
+        touched = [r[0] for r in valid.select("year").distinct().collect()]
         if touched:
-            recent = all_recs.filter(F.col("year").isin(touched))
+            recent = spark.read.parquet(p["records"]).filter(F.col("year").isin(touched))
             daily = latest_values(recent).withColumn("year", F.year("date"))
             overwrite_partitions(daily, p["daily"], ["year"])
     append_table(new_pages.select("page_id", "fetched_at"), p["processed"])

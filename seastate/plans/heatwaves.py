@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seastate.functions.dates import DECEMBER, season_year
 from seastate.operators import heatwave as hw
-from seastate.plans import feed, regional_sst
+from seastate.plans import bottom, feed, regional_sst
 from seastate.plans.grids import BERING_SUBAREAS
 from seastate.session import run_dir
 from seastate.sources.sinks import read_back, write_table
@@ -207,3 +207,44 @@ def area_heatwave_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatwave events and days per season for every regional series."""
     waves = Heatwaves(area_series(spark, data_dir))
     return season_heatwave_days(waves.days, hw.events(waves.days, "region"))
+
+
+def extent(cats: DataFrame, ev: DataFrame) -> DataFrame:
+    """Series with a temperature, and how many of them are in a heatwave, per
+    day for statistical areas and for large regions."""
+    kind = F.when(F.startswith("region", F.lit("STAT ")), "area").otherwise("region")
+    inside = F.col("event_no").isNotNull()
+    strong = inside & F.col("category").isin(hw.CATEGORY_NAMES[1:])
+    daily = (with_event_no(cats, ev).filter(F.col("temp").isNotNull())
+             .groupBy(F.col("t").alias("date"), kind.alias("area_type"))
+             .agg(F.count("*").alias("series"), F.count_if(inside).alias("in_heatwave"), F.count_if(strong).alias("strong")))
+    return daily.withColumn("share", F.col("in_heatwave") / F.col("series"))
+
+
+def heatwave_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of statistical areas and of large regions in a heatwave on each day."""
+    waves = Heatwaves(area_series(spark, data_dir))
+    return extent(waves.categories(), waves.events())
+
+
+def bottom_response(ev: DataFrame, weekly: DataFrame, baseline: tuple[str, str] = BASELINE) -> DataFrame:
+    """Mean bottom-temperature anomaly of the weeks inside each surface event.
+
+    ``weekly`` has (region, t, meanbt); a week's anomaly is against the
+    baseline mean of its region and calendar month.
+    """
+    weeks = weekly.filter(F.col("meanbt").isNotNull()).withColumn("month", F.month("t"))
+    usual = (weeks.filter(F.col("t").between(*[F.lit(d).cast("date") for d in baseline]))
+             .groupBy("region", "month").agg(F.avg("meanbt").alias("usual")))
+    anomalies = weeks.join(usual, ["region", "month"]).select("region", "t", (F.col("meanbt") - F.col("usual")).alias("anomaly"))
+    within = (hw.event_days(ev, "region").join(anomalies, ["region", "t"]).groupBy("region", "event_no")
+              .agg(F.count("*").alias("weeks"), F.avg("anomaly").alias("bottom_anomaly")))
+    return ev.join(within, ["region", "event_no"], "left").select(
+        "region", "event_no", "date_start", "date_end", F.col("intensity_mean").alias("surface_anomaly"),
+        F.coalesce("weeks", F.lit(0)).alias("bottom_weeks"), "bottom_anomaly")
+
+
+def heatwave_bottom_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the surface heatwaves of the two Bering Sea subregions reach the sea floor."""
+    weekly = bottom.weekly_bottom_means(spark, data_dir).select(F.col("Ecosystem_sub").alias("region"), F.col("date").alias("t"), "meanbt")
+    return bottom_response(_feed_heatwaves(spark, data_dir).events(), weekly)

@@ -246,6 +246,29 @@ def regional_annual_trend(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("days").cast("long"), "trend_per_decade")
 
 
+def season_to_date(clean: DataFrame) -> DataFrame:
+    """Each December-November season's mean up to the season day that the region
+    has reached now, ranked from the warmest; equal means share a rank."""
+    region = Window.partitionBy("esr_region")
+    latest = F.max("read_date").over(region)
+    days = (clean.filter(F.col("meansst").isNotNull())
+            .select("esr_region", "meansst", season_year("read_date").alias("season_year"), season_day("read_date").alias("_day"),
+                    season_year(latest).alias("_current"), season_day(latest).alias("cutoff_day"))
+            .filter(F.col("_day") <= F.col("cutoff_day")))
+    seasons = days.groupBy("esr_region", "season_year", "cutoff_day", "_current").agg(
+        F.count("*").alias("days"), F.avg("meansst").alias("mean_sst"))
+    # One value per season of a region; means closer than 1e-9 count as equal.
+    means = F.collect_list("mean_sst").over(region)
+    warmer = F.size(F.filter(means, lambda other: other - F.col("mean_sst") > 1e-9))
+    return seasons.select("esr_region", "season_year", "cutoff_day", "days", "mean_sst",
+                          (F.col("season_year") == F.col("_current")).alias("is_current"), (warmer + 1).alias("rank"))
+
+
+def season_to_date_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How warm each region's current season is so far among all its seasons."""
+    return season_to_date(load_clean(spark, data_dir))
+
+
 # Calendar years of the monthly climatology.
 MONTHLY_BASELINE = (1986, 2015)
 
