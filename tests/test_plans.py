@@ -43,6 +43,29 @@ def test_chlorophyll_merge_shuffles_the_cube_once(spark, data_root):
     assert "SortMergeJoin" in plan and "pixel" in plan
 
 
+def test_chlorophyll_outside_the_lookup_is_dropped_before_the_shuffle(spark, data_root, tmp_path):
+    cube = read_table(spark, f"{data_root}/sf0.001", "chlorophyll_cube")
+    first = cube.filter("longitude is not null and latitude is not null").select("longitude", "latitude").first()
+    lookup = spark.createDataFrame([first], "longitude double, latitude double")
+    with _no_broadcast(spark):
+        plan = _plan(chlorophyll.cube_rows(cube, lookup))
+    # Operators print from the last to the first: the semi-join feeds the exchange.
+    assert plan.index("Exchange hashpartitioning(pixel") < plan.index("LeftSemi"), plan
+    got = chlorophyll.cube_rows(cube, lookup)
+    want = chlorophyll.cube_rows(cube).join(lookup, ["longitude", "latitude"], "left_semi").select(*got.columns)
+    assert _rows(got) == _rows(want) != []
+
+
+def test_chlorophyll_series_need_no_merged_table(spark, data_root, monkeypatch):
+    def merged(*args):
+        raise AssertionError("a series built the merged table")
+
+    monkeypatch.setattr(chlorophyll, "merge_job", merged)
+    for series in (chlorophyll.chlorophyll_ecosystem_series, chlorophyll.chlorophyll_bloom_timing,
+                   chlorophyll.chlorophyll_anomaly):
+        assert series(spark, f"{data_root}/sf0.001").count() > 0
+
+
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
