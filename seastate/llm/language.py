@@ -6,6 +6,11 @@ one array of hashed sequences per order, sorted by hash, with a column of log
 probabilities per language, so one search serves every language.  A text gets
 the language with the lowest cross-entropy per character.
 
+Every counted sequence is used.  Models too large for one broadcast are fitted
+with joins and cut into blocks by a hash of the sequence.  A text's log
+probability is then a sum of one term per sequence and context in it, so a task
+adds up the blocks' parts and holds one block at a time.
+
 It is rejected when that cross-entropy lies further above the language's own
 mean than texts of its length do: the mean and spread per character come from
 the training counts, and the allowance shrinks with the square root of the
@@ -20,20 +25,22 @@ first language in alphabetical order.  Rows are returned as often as they occur.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.common import held_out, shipped, slices, table
+from seastate.llm.common import Scratch, held_out, shipped, slices, table
 
 ORDER = 4
-# The broadcast model holds at most this many probabilities: the most frequent
-# sequences, shared out over the languages.
+# Sequences times languages up to which the model is one dense broadcast table.
 MODEL_CELLS = 1 << 23
+# Looked up and added at once, at most (or one text position's terms).
+TERMS = 1 << 22
 # Rejection: allowed excess over a language's mean, as a share of it and in standard errors.
 EXCESS, ERRORS = 0.35, 8.0
 LETTER = re.compile(r"[^\W\d_]")
@@ -207,15 +214,151 @@ def fit(langs: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> Model:
     return model
 
 
-def train(documents: DataFrame, cells: int = MODEL_CELLS) -> Model:
-    """Fit the models on labelled rows; ``cells`` bounds the model's size."""
-    counted = count_grams(documents)
-    languages = max(1, documents.filter(F.col("lang").isNotNull()).select("lang").distinct().count())
-    kept = counted.orderBy(F.desc("n"), "lang", "gram").limit(cells // languages).toArrow()
+def low(order: int) -> int:
+    """Mask of a packed sequence's last ``order`` characters."""
+    return (1 << 16 * order) - 1
+
+
+@dataclass
+class Block:
+    """Terms of some sequences, or of some contexts: those of key ``i`` start at ``first[i]``."""
+
+    keys: HashArray
+    first: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def add(self, sums: np.ndarray, rows: np.ndarray, keys: np.ndarray) -> None:
+        """Add each key's terms to its row of ``sums``."""
+        at = self.keys.find(keys)
+        rows, at = rows[at >= 0], at[at >= 0]
+        sizes = self.first[at + 1] - self.first[at]
+        ends = np.cumsum(sizes)
+        start = 0
+        while start < len(at):
+            done = ends[start] - sizes[start]
+            stop = max(start + 1, int(np.searchsorted(ends, done + TERMS, "right")))
+            size = sizes[start:stop]
+            term = np.arange(size.sum()) + np.repeat(self.first[at[start:stop]] - (ends[start:stop] - size - done), size)
+            cell = np.repeat(rows[start:stop], size) * sums.shape[1] + self.column[term]
+            sums += np.bincount(cell, self.value[term], sums.size).reshape(sums.shape)
+            start = stop
+
+
+@dataclass
+class BlockedModel:
+    """The same models as sums of terms, in broadcast blocks.
+
+    An unseen character after unseen contexts has log probability ``base``.
+    Each known context adds its back-off weight, each known sequence what it
+    gains over backing off.
+    """
+
+    langs: list[str]
+    base: np.ndarray
+    mean: np.ndarray
+    spread: np.ndarray
+    blocks: list[Broadcast]
+
+    def entropies(self, texts: list[str]) -> np.ndarray:
+        """Cross-entropy per character of non-empty texts, a column per language."""
+        packed, starts = grams(texts)
+        lengths = np.diff(starts, append=len(packed))
+        rows = np.repeat(np.arange(len(texts)), lengths)
+        sums = lengths[:, None] * self.base
+        for number, sent in enumerate(self.blocks):
+            # Read anew each time: ``value`` would keep every block in memory.
+            block: dict[int, Block] = sent.load_from_path(sent._path) if sent._path else sent.value
+            for kind, part in block.items():
+                keys = packed & np.uint64(low(abs(kind)))
+                keys = keys if kind > 0 else keys >> BITS
+                here = block_of(keys, len(self.blocks)) == number
+                part.add(sums, rows[here], keys[here])
+        return -sums / lengths[:, None]
+
+
+def block_of(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """Block of each packed sequence, as ``block_column`` gives it."""
+    return sum((keys >> np.uint64(16 * k) & np.uint64(0xFFFF)) * np.uint64(31**k) for k in range(ORDER)) % np.uint64(blocks)
+
+
+def block_column(key: str, blocks: int) -> Column:
+    return sum(F.shiftrightunsigned(key, 16 * k).bitwiseAND(F.lit(0xFFFF)) * F.lit(31**k) for k in range(ORDER)) % F.lit(blocks)
+
+
+def fit_blocks(counts: DataFrame, langs: list[str], blocks: int, scratch: Scratch) -> BlockedModel:
+    """The models of ``fit``, computed from the table of counts with joins."""
+    levels = {ORDER: counts}
+    for order in range(ORDER - 1, 0, -1):
+        levels[order] = scratch.write(levels[order + 1].groupBy("lang", F.col("gram").bitwiseAND(F.lit(low(order))).alias("gram"))
+                                      .agg(F.count(F.lit(1)).alias("n")), f"level-{order}")
+    terms, lower, base = [], None, {}
+    for order in range(1, ORDER + 1):
+        level = levels[order].withColumn("context", F.shiftrightunsigned("gram", 16))
+        once = level.groupBy("lang").agg(F.count_if(F.col("n") == 1).alias("n1"), F.count_if(F.col("n") == 2).alias("n2"))
+        discount = F.when((F.col("n1") > 0) & (F.col("n2") > 0), F.col("n1") / (F.col("n1") + 2 * F.col("n2"))).otherwise(0.75)
+        contexts = scratch.write(
+            level.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("types"))
+            .join(F.broadcast(once.select("lang", discount.alias("discount"))), "lang")
+            .select("lang", "context", "total", "discount", (F.col("discount") * F.col("types") / F.col("total")).alias("weight")),
+            f"contexts-{order}")
+        if order == 1:
+            base = {r["lang"]: np.log(r["weight"] / 65536) for r in contexts.collect()}  # one row per language
+            known = level.join(F.broadcast(contexts), ["lang", "context"]).withColumn("below", F.lit(1 / 65536))
+        else:
+            terms.append(contexts.select(F.lit(-order).alias("kind"), "lang", F.col("context").alias("key"), F.log("weight").alias("value")))
+            known = (level.join(contexts, ["lang", "context"]).withColumn("end", F.col("gram").bitwiseAND(F.lit(low(order - 1))))
+                     .join(lower.select("lang", F.col("gram").alias("end"), F.col("p").alias("below")), ["lang", "end"]))
+        backed = F.col("weight") * F.col("below")
+        lower = scratch.write(known.select("lang", "gram", "n", ((F.col("n") - F.col("discount")) / F.col("total") + backed).alias("p"),
+                                           backed.alias("backed")), f"order-{order}")
+        terms.append(lower.select(F.lit(order).alias("kind"), "lang", F.col("gram").alias("key"), F.log(F.col("p") / F.col("backed")).alias("value")))
+    loss = -F.log("p")
+    fitted = {r["lang"]: r for r in lower.groupBy("lang").agg(
+        (F.sum(F.col("n") * loss) / F.sum("n")).alias("mean"), (F.sum(F.col("n") * loss * loss) / F.sum("n")).alias("square")).collect()}
+    mean, square = (np.array([fitted[lang][c] for lang in langs]) for c in ("mean", "square"))
+    every = terms[0]
+    for more in terms[1:]:
+        every = every.union(more)
+    every = scratch.write(every.withColumn("block", block_column("key", blocks)).orderBy("block"), "terms")
+    context = counts.sparkSession.sparkContext
+    sent = [context.broadcast(pack(every.filter(F.col("block") == number).drop("block").toArrow(), langs)) for number in range(blocks)]
+    return BlockedModel(langs, np.array([base[lang] for lang in langs]), mean, np.sqrt(np.maximum(square - mean**2, 0)), sent)
+
+
+def pack(terms: pa.Table, langs: list[str]) -> dict[int, Block]:
+    """One block's terms, searchable by key, for each kind."""
+    column = pa.compute.index_in(terms["lang"], pa.array(langs, pa.string())).to_numpy().astype(np.int32)
+    kinds, keys, values = terms["kind"].to_numpy(), terms["key"].to_numpy().view(np.uint64), terms["value"].to_numpy()
+    found = {}
+    for kind in np.unique(kinds).tolist():
+        chosen = np.flatnonzero(kinds == kind)
+        chosen = chosen[np.argsort(mix(keys[chosen]), kind="stable")]
+        distinct, sizes = np.unique(mix(keys[chosen]), return_counts=True)
+        first = np.append(0, np.cumsum(sizes))
+        found[kind] = Block(HashArray(keys[chosen][first[:-1]]), first, column[chosen], values[chosen])
+    return found
+
+
+def train(documents: DataFrame, cells: int = MODEL_CELLS) -> Model | BlockedModel:
+    """Fit the models on all labelled rows; beyond ``cells`` probabilities they are cut into blocks."""
+    scratch = Scratch(documents.sparkSession, "language")
+    counted = scratch.write(count_grams(documents), "counts")
+    sizes = {r["lang"]: r["count"] for r in counted.groupBy("lang").count().collect()}
+    total = sum(sizes.values())
+    if total * len(sizes) > cells:
+        # A sequence has about three terms, so blocks hold less than half of ``cells``.
+        return fit_blocks(counted, sorted(sizes), -(-8 * total // cells), scratch)
+    kept = counted.toArrow()
     return fit(np.array(kept["lang"].to_pylist(), object), kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
 
 
-def judge(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def delivered(spark: SparkSession, model: Model | BlockedModel) -> Callable[[], Model | BlockedModel]:
+    """The model for use inside tasks; blocks are broadcast already."""
+    return (lambda: model) if isinstance(model, BlockedModel) else shipped(spark, model)
+
+
+def judge(model: Model | BlockedModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Language, score, cross-entropy and acceptance of each text."""
     texts = [text or "" for text in texts]
     lettered = [i for i, text in enumerate(texts) if LETTER.search(text)]
@@ -234,9 +377,9 @@ def judge(model: Model, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray
     return lang, score, entropy, accepted
 
 
-def identify(documents: DataFrame, model: Model) -> DataFrame:
+def identify(documents: DataFrame, model: Model | BlockedModel) -> DataFrame:
     """One row per document: predicted language, score, cross-entropy and acceptance."""
-    sent = shipped(documents.sparkSession, model)
+    sent = delivered(documents.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent()
@@ -265,7 +408,7 @@ def keep_accepted(documents: DataFrame) -> DataFrame:
     without labelled rows nothing can be judged and all texts with a letter stay.
     """
     model = train(documents)
-    sent = shipped(documents.sparkSession, model)
+    sent = delivered(documents.sparkSession, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent()

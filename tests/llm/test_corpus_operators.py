@@ -140,6 +140,21 @@ def test_language_is_learnt_and_gibberish_rejected(spark, empty):
     assert language.keep_accepted(empty).count() == 0
 
 
+def test_large_language_models_keep_every_sequence(spark):
+    rng = random.Random(2)
+    shuffled = lambda text: " ".join(rng.sample(text.split(), 12))
+    rows = [(i, shuffled(ENGLISH if i % 2 else GERMAN), "en" if i % 2 else "de") for i in range(200)]
+    rows += [(200, "ᚠᚢᚦ ᚨᚱᚲ", "rune")]  # made up: a language with one short text
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole, cut = language.train(frame), language.train(frame, cells=2000)
+    assert isinstance(cut, language.BlockedModel) and len(cut.blocks) > 1 and cut.langs == whole.langs
+    asked = [shuffled(ENGLISH), shuffled(GERMAN), "ᚨᚱᚲ ᚠᚢᚦ", "zqxj vvkq", "漢字 🙂 the"]
+    assert np.allclose(cut.entropies(asked), whole.entropies(asked), rtol=1e-4)
+    assert np.allclose(cut.mean, whole.mean, rtol=1e-4) and np.allclose(cut.spread, whole.spread, rtol=1e-3)
+    found = language.identify(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), cut).collect()
+    assert [r["lang_pred"] for r in found[:3]] == ["en", "de", "rune"]
+
+
 def test_token_counts_equal_whole_encoding(spark, documents, texts, empty):
     from tokenizers import Tokenizer
 
