@@ -3,8 +3,12 @@
 Tokens are summed per cell (source, language, topic).  Iterative proportional
 fitting rakes the cells' weights until their sums over each dimension meet the
 targets; a document's inclusion probability is its cell's weight over the
-cell's tokens, scaled so that the largest is 1, and a hash of its id decides.  So
-the sample is as large as the targets allow and the same in every run.
+cell's tokens, and a hash of its id decides, alike in every run.
+
+The sample holds at least a stated share of all tokens.  A source, language,
+topic or cell with fewer tokens than its target is kept whole, and the others
+make up for it, so a tiny one does not lower the rest.  If no cell is exhausted,
+all probabilities are raised until the largest is 1.
 
 Targets are the dimensions' own token shares raised to a power below 1, which
 lifts small sources and languages, unless a table of shares is given.
@@ -23,6 +27,8 @@ from seastate.llm.common import Scratch, table
 
 # Power applied to each dimension's token shares.
 POWERS = {"source": 0.9, "lang": 0.9, "topic": 1.0}
+# Share of all tokens that the sample holds at least.
+SAMPLE = 0.8
 ROUNDS = 12
 # Rounds planned together before the weights are written.
 STEP = 3
@@ -53,19 +59,38 @@ def target_shares(sums: DataFrame, dimension: str) -> DataFrame:
     return raised.join(F.broadcast(raised.agg(F.sum("share").alias("whole")))).select(dimension, (F.col("share") / F.col("whole")).alias("share"))
 
 
+def target_tokens(sums: DataFrame, shares: DataFrame, dimension: str, size: float, scratch: Scratch) -> DataFrame:
+    """Tokens wanted of each value: ``size`` dealt out by share, at most what the value has."""
+    held = scratch.write(sums.groupBy(dimension).agg(F.sum("tokens").alias("held")).join(shares, dimension), f"held-{dimension}")
+    level = 0.0
+    while True:  # each step adds the values that the last level exhausts
+        spent = F.col("held") <= level * F.col("share")
+        row = held.agg(F.sum(F.when(spent, F.col("held"))).alias("whole"), F.sum(F.when(~spent, F.col("share"))).alias("rest")).first()
+        raised = (size - (row["whole"] or 0)) / row["rest"] if row["rest"] else level
+        if raised <= level * (1 + 1e-9):
+            break
+        level = raised
+    return scratch.write(held.select(dimension, F.least(F.col("held").cast("double"), level * F.col("share")).alias("share")), f"target-{dimension}")
+
+
 def rake(sums: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
-    """Cell weights whose sums over each dimension meet its target shares.
+    """Cell weights whose sums over each dimension meet its targets.
 
     ``sums`` has the dimensions and ``tokens``; a round scales the weights to
-    each dimension's shares in turn.
+    each dimension's targets in turn.  A weight counts as the cell's tokens at
+    most; what such cells can't give is raked onto the value's other cells.
     """
     weights = sums.withColumn("weight", F.col("tokens").cast("double"))
     written = None
     for done in range(1, rounds + 1):
         for dimension, shares in targets.items():
-            now = F.sum("weight").over(Window.partitionBy(dimension))
-            weights = (weights.join(shares, dimension).withColumn("weight", F.col("weight") * F.col("share") / now)
-                       .select(*sums.columns, "weight"))
+            value = Window.partitionBy(dimension)
+            now = F.sum(F.least("weight", "tokens")).over(value)
+            free = F.sum(F.when(F.col("weight") < F.col("tokens"), F.col("weight"))).over(value)
+            # The second factor is the larger one when weights rise and some cells are whole.
+            factor = F.greatest(F.try_divide("share", "now"), 1 + F.try_divide(F.col("share") - F.col("now"), F.col("free")))
+            weights = (weights.join(shares, dimension).withColumns({"now": now, "free": free})
+                       .withColumn("weight", F.col("weight") * F.coalesce(factor, F.lit(0.0))).select(*sums.columns, "weight"))
         if done % STEP == 0 or done == rounds:
             weights = scratch.write(weights, f"weights-{done}")
             if written is not None:
@@ -74,16 +99,18 @@ def rake(sums: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, round
     return weights
 
 
-def mix(documents: DataFrame, topic_of: Column | None = None, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+def mix(documents: DataFrame, topic_of: Column | None = None, targets: dict[str, DataFrame] | None = None,
+        sample: float = SAMPLE) -> DataFrame:
     """One row per document: its dimensions, inclusion probability and whether it is sampled."""
     scratch = Scratch(documents.sparkSession, "mixing")
     placed = scratch.write(cells(documents, topic() if topic_of is None else topic_of), "documents")
     dimensions = list(POWERS)
     sums = scratch.write(placed.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
-    shares = {d: scratch.write((targets or {}).get(d) or target_shares(sums, d), f"target-{d}") for d in dimensions}
-    ratio = rake(sums, shares, scratch).withColumn("ratio", F.col("weight") / F.col("tokens"))
+    size = sample * (sums.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = {d: target_tokens(sums, (targets or {}).get(d) or target_shares(sums, d), d, size, scratch) for d in dimensions}
+    ratio = rake(sums, wanted, scratch).withColumn("ratio", F.col("weight") / F.col("tokens"))
     chance = ratio.join(F.broadcast(ratio.agg(F.max("ratio").alias("most")))).select(
-        *dimensions, (F.col("ratio") / F.col("most")).alias("probability"))
+        *dimensions, F.least(F.lit(1.0), F.col("ratio") / F.least(F.lit(1.0), "most")).alias("probability"))
     shown = [F.nullif(d, F.lit(UNKNOWN)).alias(d) for d in dimensions]
     return placed.join(chance, dimensions).select(
         "doc_id", *shown, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))

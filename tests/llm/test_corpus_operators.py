@@ -123,6 +123,16 @@ def test_mix_meets_its_targets(spark, documents, empty):
     assert mixing.sample_mix(empty).count() == 0
 
 
+def test_a_tiny_source_does_not_shrink_the_mix(spark):
+    rows = [(i, "word " * 20, "en" if i % 4 else "de", f"s{min(i % 10, 2)}") for i in range(2000)]
+    rows.append((2000, "word", "rare", "tiny"))
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    whole = sum(r["tokens"] for r in found)
+    assert sum(r["tokens"] * r["probability"] for r in found) == pytest.approx(mixing.SAMPLE * whole, rel=1e-3)
+    assert [r["probability"] for r in found if r["source"] == "tiny"] == [pytest.approx(1.0)]
+    assert min(r["probability"] for r in found) > 0.7
+
+
 def test_language_is_learnt_and_gibberish_rejected(spark, empty):
     rng = random.Random(1)
     shuffled = lambda text: " ".join(rng.sample(text.split(), 12))
