@@ -43,14 +43,19 @@ def topic() -> Column:
             .when(text.rlike(r"https?://|\b[\w.]+@[\w.]+\b"), "contacts").otherwise("prose"))
 
 
-def cells(documents: DataFrame, topic_of: Column) -> DataFrame:
-    """Each document's id, dimensions, size in tokens (white-space runs) and draw in [0, 1)."""
+def marks(topic_of: Column) -> dict[str, Column]:
+    """A document's dimensions, size in tokens (white-space runs) and draw in [0, 1)."""
     known = lambda c: F.coalesce(c.cast("string"), F.lit(UNKNOWN))
     text = F.trim(F.coalesce("text", F.lit("")))
-    draw = F.pmod(F.coalesce(F.xxhash64("doc_id", F.lit("mix")), F.xxhash64("text")), F.lit(1 << 53)) / float(1 << 53)
-    return documents.select(
-        "doc_id", known(F.col("source")).alias("source"), known(F.col("lang")).alias("lang"), known(topic_of).alias("topic"),
-        (F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1).alias("tokens"), draw.alias("draw"))
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id", F.lit("mix")))
+    return {"source": known(F.col("source")), "lang": known(F.col("lang")), "topic": known(topic_of),
+            "tokens": F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1,
+            "draw": F.pmod(drawn, F.lit(1 << 53)) / float(1 << 53)}
+
+
+def cells(documents: DataFrame, topic_of: Column) -> DataFrame:
+    """Each document's id and marks."""
+    return documents.select("doc_id", *(mark.alias(name) for name, mark in marks(topic_of).items()))
 
 
 def target_shares(sums: DataFrame, dimension: str) -> DataFrame:
@@ -99,20 +104,24 @@ def rake(sums: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, round
     return weights
 
 
-def mix(documents: DataFrame, topic_of: Column | None = None, targets: dict[str, DataFrame] | None = None,
-        sample: float = SAMPLE) -> DataFrame:
-    """One row per document: its dimensions, inclusion probability and whether it is sampled."""
-    scratch = Scratch(documents.sparkSession, "mixing")
-    placed = scratch.write(cells(documents, topic() if topic_of is None else topic_of), "documents")
+def chances(placed: DataFrame, scratch: Scratch, targets: dict[str, DataFrame] | None = None, sample: float = SAMPLE) -> DataFrame:
+    """Inclusion probability of each cell."""
     dimensions = list(POWERS)
     sums = scratch.write(placed.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
     size = sample * (sums.agg(F.sum("tokens")).first()[0] or 0)
     wanted = {d: target_tokens(sums, (targets or {}).get(d) or target_shares(sums, d), d, size, scratch) for d in dimensions}
     ratio = rake(sums, wanted, scratch).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    chance = ratio.join(F.broadcast(ratio.agg(F.max("ratio").alias("most")))).select(
+    return ratio.join(F.broadcast(ratio.agg(F.max("ratio").alias("most")))).select(
         *dimensions, F.least(F.lit(1.0), F.col("ratio") / F.least(F.lit(1.0), "most")).alias("probability"))
-    shown = [F.nullif(d, F.lit(UNKNOWN)).alias(d) for d in dimensions]
-    return placed.join(chance, dimensions).select(
+
+
+def mix(documents: DataFrame, topic_of: Column | None = None, targets: dict[str, DataFrame] | None = None,
+        sample: float = SAMPLE) -> DataFrame:
+    """One row per document: its dimensions, inclusion probability and whether it is sampled."""
+    scratch = Scratch(documents.sparkSession, "mixing")
+    placed = scratch.write(cells(documents, topic() if topic_of is None else topic_of), "documents")
+    shown = [F.nullif(d, F.lit(UNKNOWN)).alias(d) for d in POWERS]
+    return placed.join(chances(placed, scratch, targets, sample), list(POWERS)).select(
         "doc_id", *shown, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled"))
 
 
@@ -122,6 +131,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_mix(documents: DataFrame) -> DataFrame:
-    """The sampled documents with their inclusion probability."""
-    drawn = mix(documents).filter("sampled and doc_id is not null").groupBy("doc_id").agg(F.max("probability").alias("_probability"))
-    return documents.join(drawn, "doc_id").select(*documents.columns, F.col("_probability").alias("probability"))
+    """The sampled documents, with or without an id, and their inclusion probability."""
+    chance = chances(cells(documents, topic()), Scratch(documents.sparkSession, "mixing"))
+    placed = documents.withColumns({f"_{name}": mark for name, mark in marks(topic()).items() if name != "tokens"})
+    return (placed.join(chance.select(*(F.col(d).alias(f"_{d}") for d in POWERS), F.col("probability").alias("_probability")),
+                        [f"_{d}" for d in POWERS])
+            .filter(F.col("_draw") < F.col("_probability")).select(*documents.columns, F.col("_probability").alias("probability")))

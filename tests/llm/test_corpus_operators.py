@@ -133,6 +133,15 @@ def test_a_tiny_source_does_not_shrink_the_mix(spark):
     assert min(r["probability"] for r in found) > 0.7
 
 
+def test_rows_without_an_id_are_sampled_by_their_text(spark):
+    rows = [(None, f"text {i}", "en", "s") for i in range(1000)] + [(i, f"text {i}", "de", "s") for i in range(1000)]
+    rows += [(5000 + i, "word " * 4, "fr", "t") for i in range(10)]
+    kept = mixing.sample_mix(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    without = [r for r in kept if r["doc_id"] is None]
+    assert len({r["text"] for r in without}) == len(without)
+    assert len(without) == pytest.approx(1000 * without[0]["probability"], abs=60) and len(without) < 1000
+
+
 def test_language_is_learnt_and_gibberish_rejected(spark, empty):
     rng = random.Random(1)
     shuffled = lambda text: " ".join(rng.sample(text.split(), 12))
