@@ -194,19 +194,21 @@ def refresh_clip_years(spark: SparkSession, data_dir: str, lookup: DataFrame, ta
 
     One scan of the cube recomputes them all (the years' time ranges are pushed
     into it) and replaces only those partitions; a listed year without rows
-    gets an empty one.  A stop leaves every partition either old or new, and
+    in the lookup's cells gets an empty one.  A stop leaves every partition either old or new, and
     a rerun converges to the same table.
     """
     windows = year_windows(sorted(set(years)))
     if not windows:
         return
-    part = hindcast_clip(spark, data_dir, lookup, start=None, windows=windows)
-    overwrite_partitions(part.withColumn("year", F.year("date")), table, ["year"])
-    axis = time_axis(read_table(spark, data_dir, "bottom_temp_cube"))
-    present = {r["y"] for r in axis.select(F.year("date").alias("y")).distinct().collect()}
+    clip = hindcast_clip(spark, data_dir, lookup, start=None, windows=windows).withColumn("year", F.year("date"))
+    path = run_dir(spark, "bottom_clip_refresh")
+    write_table(clip, path)
+    part = spark.read.schema(clip.schema).parquet(path)
+    overwrite_partitions(part, table, ["year"])
+    present = {r["year"] for r in part.select("year").distinct().collect()}
     held = {r["year"] for r in spark.read.parquet(table).select("year").distinct().collect()}
     for year in sorted((set(years) & held) - present):
-        write_table(part.limit(0), f"{table}/year={year}")
+        write_table(part.drop("year").limit(0), f"{table}/year={year}")
 
 
 def hindcast_years(spark: SparkSession, data_dir: str) -> list[int]:

@@ -38,7 +38,8 @@ def test_chlorophyll_refresh_leaves_other_years_alone(spark, small, tmp_path):
     assert set(after[latest]) != set(before[latest])
 
 
-def test_withdrawn_year_is_emptied(spark, small, tmp_path):
+@pytest.mark.parametrize("moved", [False, True])
+def test_withdrawn_year_is_emptied(spark, small, tmp_path, moved):
     data, table = tmp_path / "data", str(tmp_path / "clip")
     data.mkdir()
     for path in glob.glob(f"{small}/*.parquet"):
@@ -48,7 +49,10 @@ def test_withdrawn_year_is_emptied(spark, small, tmp_path):
     bottom.write_clip(bottom.hindcast_clip(spark, small, bottom.lookup_table(spark, small)), table)
     before = year_files(table)
     year = F.year(F.timestamp_seconds(F.col("ocean_time") - 2208988800))
-    cube.filter((year != 2000) | (F.col("run") != "hindcast")).write.parquet(str(data / "bottom_temp_cube.parquet"))
+    gone = (year == 2000) & (F.col("run") == "hindcast")
+    # Moved rows stay in the cube, in a cell that the lookup does not have.
+    outside = cube.withColumn("xi_rho", F.when(gone, F.lit(-1)).otherwise(F.col("xi_rho")).cast(cube.schema["xi_rho"].dataType))
+    (outside if moved else cube.filter(~gone)).write.parquet(str(data / "bottom_temp_cube.parquet"))
     assert bottom.bottom_clip_year_refresh(spark, str(data), [2000], table).count() == 0
     after = year_files(table)
     assert {y: f for y, f in after.items() if y != "year=2000"} == {y: f for y, f in before.items() if y != "year=2000"}
