@@ -35,7 +35,7 @@ SIZE = 64
 PICKED = 2
 # A run of word characters, at most one k-mer long, then the ASCII characters between words.
 # Thai, Lao, ideographs and kana, written without blanks, stand alone.
-KMER = (r"(?s)(?=(.{1,%d}))(?:[0-9A-Za-z\x80-෿ༀ-⹿ꀀ-\x{10FFFF}]{1,%d}+|.)"
+KMER = (r"(?s)(?=(.{1,%d}))(?:[0-9A-Za-z\x80-\u0DFF\u0F00-\u2E7F\uA000-\x{10FFFF}]{1,%d}+|.)"
         r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]{0,%d}+" % (WIDTH, WIDTH, WIDTH))
 # Low bits of a ring entry hold the k-mer's place in the text, the others its hash.
 PLACE_BITS = 28
