@@ -108,9 +108,11 @@ def compare_neighbours(documents: DataFrame) -> DataFrame:
     before = numbered.select(F.col("_id").alias("own_id"), F.col("_digest").alias("own_digest"), "quarter",
                              (F.col("position") % F.lit(max(total, 1)) + 1).alias("position"))
     wanted = numbered.select(*key, "position").join(before, "position").drop("position")
-    heads = (docs.join(wanted, key).dropDuplicates(["own_id", "own_digest"])
+    # Cut before equal rows are removed, so that only the beginnings move.
+    heads = (docs.join(wanted, key)
              .select("own_id", "own_digest", F.col("_id").alias("next_id"), F.col("_digest").alias("next_digest"),
-                     F.expr("substring(text, 1, quarter)").alias("head")))
+                     F.expr("substring(text, 1, quarter)").alias("head"))
+             .dropDuplicates(["own_id", "own_digest"]))
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.col("head"))
     printed = scratch.write(
         docs.join(heads, (F.col("_id") == F.col("own_id")) & (F.col("_digest") == F.col("own_digest")))
