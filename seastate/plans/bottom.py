@@ -280,6 +280,42 @@ def run_bottom_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, path, ["run", "date", "Ecosystem_sub", "meanbt", "cells"])
 
 
+# ---------------------------------------------------------------- projections
+
+# Calendar years that hindcast and projections share.
+SHARED_YEARS = (2015, 2021)
+FIRST_DECADE = 2020
+
+
+def projection_outlook(means: DataFrame, base: tuple[int, int] = SHARED_YEARS, first_decade: int = FIRST_DECADE) -> DataFrame:
+    """Change of bottom temperature per scenario, subregion, decade and month.
+
+    ``means`` has (run, date, Ecosystem_sub, meanbt).  Each projection run is
+    measured against its own mean of the same month in the ``base`` years, so a
+    model that is too warm throughout adds nothing; then all runs of a scenario
+    count alike.  ``projected`` puts the mean change on the hindcast's level.
+    """
+    series = ["run", "Ecosystem_sub", "month"]
+    dated = (means.filter(F.col("meanbt").isNotNull())
+             .select("run", "Ecosystem_sub", "meanbt", F.month("date").alias("month"), F.year("date").alias("year")))
+    usual = dated.filter(F.col("year").between(*base)).groupBy(*series).agg(F.avg("meanbt").alias("usual"))
+    decades = (dated.filter(F.startswith("run", F.lit("proj_")) & (F.col("year") >= first_decade))
+               .groupBy(*series, (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(F.avg("meanbt").alias("then")))
+    changes = decades.join(usual, series).select(
+        F.substring_index("run", "_", -1).alias("scenario"), "Ecosystem_sub", "decade", "month", (F.col("then") - F.col("usual")).alias("change"))
+    level = usual.filter(F.col("run") == HINDCAST).select("Ecosystem_sub", "month", "usual")
+    over_runs = changes.groupBy("scenario", "Ecosystem_sub", "decade", "month").agg(
+        F.count("*").alias("runs"), F.avg("change").alias("mean_change"), F.min("change").alias("min_change"), F.max("change").alias("max_change"))
+    return over_runs.join(level, ["Ecosystem_sub", "month"], "left").select(
+        "scenario", "Ecosystem_sub", "decade", "month", "runs", "mean_change", "min_change", "max_change",
+        (F.col("usual") + F.col("mean_change")).alias("projected"))
+
+
+def bottom_projection_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected change of bottom temperature in the two Bering Sea subareas."""
+    return projection_outlook(run_bottom_means(spark, data_dir))
+
+
 # ---------------------------------------------------------------- surface pairs
 
 def bering_surface(daily: DataFrame, subareas: list[str] | None = None) -> DataFrame:
@@ -403,18 +439,31 @@ def depth_bin_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_smooth_trends(values: DataFrame, key: str, columns: list[str], half_window_days: int = 182) -> DataFrame:
     """Add ``<column>_trend`` per column: a smooth curve over ``date`` per series.
 
-    The curve is the series' least-squares line plus the centred one-year
-    running mean of what the line leaves over, so a straight line stays as it
-    is up to both ends.  Null with values on fewer than two dates.
+    A series is filled to one value a day along straight lines, then averaged
+    over a year around each date.  Towards both ends the window shrinks on both
+    sides alike, so straight lines stay as they are and the curve never moves more
+    than the values.  Null outside the series' values, and with values on fewer
+    than two dates.  Means come from running sums over days, looked up at
+    both ends of each window.
     """
-    day = F.unix_date("date")
-    whole = Window.partitionBy(key)
-    near = whole.orderBy(day).rangeBetween(-half_window_days, half_window_days)
-    lines = values.withColumns({f"_{c}": F.regr_intercept(c, day).over(whole) + F.regr_slope(c, day).over(whole) * day
-                                for c in columns})
-    return lines.select(*values.columns, *[
-        (F.col(f"_{c}") + F.coalesce(F.avg(F.col(c) - F.col(f"_{c}")).over(near), F.lit(0.0))).alias(f"{c}_trend")
-        for c in columns])
+    out = values.withColumn("_day", F.unix_date("date"))
+    for c in columns:
+        held = out.filter(F.col(c).isNotNull()).groupBy(key, "_day").agg(F.avg(c).alias("_v"))
+        by_day = Window.partitionBy(key).orderBy("_day")
+        after, length = F.lead("_v").over(by_day), F.lead("_day").over(by_day) - F.col("_day")
+        steps = held.select(key, "_day", "_v", F.coalesce(length, F.lit(1)).alias("_length"), ((after - F.col("_v")) / length).alias("_slope"))
+        daily = steps.select(key, "_day", "_v", "_slope", F.explode(F.sequence(F.lit(0), F.col("_length") - 1)).alias("_k")).select(
+            key, (F.col("_day") + F.col("_k")).alias("_day"), (F.col("_v") + F.coalesce(F.col("_k") * F.col("_slope"), F.lit(0.0))).alias("_v"))
+        sums = daily.select(key, "_day", F.sum("_v").over(by_day).alias("_sum"))
+        ends = held.groupBy(key).agg(F.min("_day").alias("_first"), F.max("_day").alias("_last")).filter("_first < _last")
+        half = F.least(F.lit(half_window_days), F.col("_day") - F.col("_first"), F.col("_last") - F.col("_day"))
+        windows = out.join(ends, key, "left").withColumn("_half", half)
+        till = lambda edge, name: sums.select(key, F.col("_day").alias(edge), F.col("_sum").alias(name))
+        out = (windows.withColumns({"_to": F.col("_day") + F.col("_half"), "_before": F.col("_day") - F.col("_half") - 1})
+               .join(till("_to", "_upper"), [key, "_to"], "left").join(till("_before", "_lower"), [key, "_before"], "left")
+               .withColumn(f"{c}_trend", F.when(F.col("_half") >= 0, (F.col("_upper") - F.coalesce("_lower", F.lit(0.0))) / (2 * F.col("_half") + 1)))
+               .drop("_first", "_last", "_half", "_to", "_before", "_upper", "_lower"))
+    return out.select(*values.columns, *[f"{c}_trend" for c in columns])
 
 
 def depth_bin_trend(spark: SparkSession, data_dir: str) -> DataFrame:

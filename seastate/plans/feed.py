@@ -26,6 +26,7 @@ RECORD_SCHEMA = "array<struct<READ_DATE:string,MEANSST:string,ECOSYSTEM_SUB:stri
 RECORD_COLUMNS = ["page_id", "position", "fetched_at", "read_ts", "date", "meansst", "ecosystem_sub", "valid"]
 RECORD_KEY = ["page_id", "position"]
 DAILY_COLUMNS = ["ecosystem_sub", "date", "meansst", "page_id", "fetched_at"]
+DAILY_SCHEMA = "ecosystem_sub string, date date, meansst double, page_id long, fetched_at timestamp"
 BERING_SUBREGIONS = ["Northern Bering Sea", "Southeastern Bering Sea"]
 
 
@@ -115,6 +116,14 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
     return p
 
 
+def daily_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The upserted daily subregion table; no rows before the first valid page."""
+    path = feed_table_paths(table_dir)["daily"]
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return read_back(spark, path, DAILY_COLUMNS)
+
+
 def subregion_feed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily subregion table built by applying all landed pages."""
     table_dir = out_dir or run_dir(spark, "subregion_feed")
@@ -147,10 +156,15 @@ def gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_daily_axis(load_daily(spark, data_dir))
 
 
+def season_overlay_of(daily: DataFrame, regions: list[str] | None = None, first_year: int = 1986,
+                      last_year: int = 2015) -> DataFrame:
+    """Season overlay of a daily subregion table against a baseline."""
+    o = overlay_series(daily.withColumn("year", F.year("date")), regions or BERING_SUBREGIONS, first_year, last_year,
+                       "ecosystem_sub", "date", "meansst", "year")
+    return o.select("ecosystem_sub", "series", "season_year", "overlay_date", "meansst")
+
+
 def subregion_season_overlay(spark: SparkSession, data_dir: str, regions: list[str] | None = None,
                              first_year: int = 1986, last_year: int = 2015) -> DataFrame:
     """Season overlay of the Bering Sea subregions against a baseline."""
-    d = load_daily(spark, data_dir).withColumn("year", F.year("date"))
-    o = overlay_series(d, regions or BERING_SUBREGIONS, first_year, last_year,
-                       "ecosystem_sub", "date", "meansst", "year")
-    return o.select("ecosystem_sub", "series", "season_year", "overlay_date", "meansst")
+    return season_overlay_of(load_daily(spark, data_dir), regions, first_year, last_year)

@@ -20,6 +20,7 @@ BASELINE = ("1985-12-01", "2015-11-30")
 REPORT_WINDOW = ("2019-12-01", "2020-11-30")
 CATEGORY_COLUMNS = ["region", "t", "temp", "seas", "thresh", "diff", "thresh_2x", "thresh_3x", "thresh_4x",
                     "year", "category"]
+REPORT_COLUMNS = ["region", "t", "temp", "seas", "thresh", "thresh_2x", "thresh_3x", "thresh_4x", "category", "event_no"]
 EVENT_COLUMNS = ["region", "event_no", "date_start", "date_end", "duration", "intensity_max", "intensity_mean"]
 # Figure captions placed at the series maximum and at 95% of it, on 5 December 2019.
 CAPTIONS = [("2020 Northern Bering Sea Heatwaves", 1.0), ("2020 Southeastern Bering Sea Heatwaves", 0.95)]
@@ -110,6 +111,12 @@ def with_event_no(cats: DataFrame, ev: DataFrame) -> DataFrame:
     return cats.join(inside, ["region", "t"], "left")
 
 
+def season_report(days: DataFrame, ev: DataFrame, window: tuple[str, str] = REPORT_WINDOW) -> DataFrame:
+    """Category thresholds, category and event number of each day of the window."""
+    inside = days.filter(F.col("t").between(*[F.lit(d).cast("date") for d in window]))
+    return with_event_no(hw.categories(inside), ev).select(*REPORT_COLUMNS)
+
+
 def season_report_job(spark: SparkSession, data_dir: str, out_dir: str,
                       window: tuple[str, str] = REPORT_WINDOW) -> dict[str, str]:
     """Service pages to the heatwave season report, every table written.
@@ -127,19 +134,14 @@ def season_report_job(spark: SparkSession, data_dir: str, out_dir: str,
     days = hw.with_climatology(hw.complete_series(series, "region", "date", "temp"), clim, "region")
     write_table(hw.events(days, "region").select(*EVENT_COLUMNS), paths["events"])
     ev = spark.read.parquet(paths["events"])
-    cats = hw.categories(days.filter(F.col("t").between(F.lit(window[0]).cast("date"),
-                                                        F.lit(window[1]).cast("date"))))
-    report = with_event_no(cats, ev).select("region", "t", "temp", "seas", "thresh", "thresh_2x", "thresh_3x",
-                                            "thresh_4x", "category", "event_no")
-    write_table(report, paths["report"])
+    write_table(season_report(days, ev, window), paths["report"])
     return paths
 
 
 def heatwave_season_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """December 2019 - November 2020 heatwave report of the Bering Sea subregions."""
     paths = season_report_job(spark, data_dir, out_dir or run_dir(spark, "heatwave_report"))
-    return read_back(spark, paths["report"], ["region", "t", "temp", "seas", "thresh", "thresh_2x", "thresh_3x",
-                                              "thresh_4x", "category", "event_no"])
+    return read_back(spark, paths["report"], REPORT_COLUMNS)
 
 
 def event_categories(cats: DataFrame, ev: DataFrame) -> DataFrame:

@@ -16,8 +16,9 @@ from seastate.functions.dates import DECEMBER, overlay_date, parse_mdy_strict, s
 from seastate.functions.labels import region_label, region_sort_key
 from seastate.operators.ordering import with_position
 from seastate.session import run_dir
+from seastate.sources.csv_files import csv_folder
 from seastate.sources.sinks import read_back, write_table
-from seastate.sources.tables import read_table
+from seastate.sources.tables import SCHEMAS, read_table
 
 CLEAN_COLUMNS = ["esr_region", "read_date", "julian", "year", "meansst"]
 
@@ -102,6 +103,21 @@ def regional_sst_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_back(spark, paths["clean"], CLEAN_COLUMNS)
 
 
+def ingest_regional_csv(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Load every CSV file of a landing folder into the clean daily table.
+
+    Files may order their columns differently.  Region codes stay character for
+    character, an empty one stays empty.  Quarantine and report are written
+    as by :func:`ingest_regional_sst`; repeats count once across all files.
+    """
+    with csv_folder(spark, folder, SCHEMAS["sst_region_daily"].names) as rows:
+        text = lambda name: F.coalesce(name, F.lit("")).alias(name)
+        landed = rows.select(text("READ_DATE"), text("JULIAN"), text("ESR_REGION"),
+                             F.col("YEAR").try_cast("int").alias("YEAR"), F.col("MEANSST").try_cast("double").alias("MEANSST"))
+        paths = ingest_regional_sst(spark, landed, out_dir)
+    return read_back(spark, paths["clean"], CLEAN_COLUMNS)
+
+
 # ---------------------------------------------------------------- quality
 
 def regional_sst_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,25 @@ def test_chlorophyll_refresh_leaves_other_years_alone(spark, small, tmp_path):
     assert set(after[latest]) != set(before[latest])
 
 
+def test_chlorophyll_refresh_knows_new_longitudes(spark, small, tmp_path):
+    data, table = tmp_path / "data", tmp_path / "table"
+    data.mkdir()
+    for name in ("marine_areas", "bathymetry"):
+        os.symlink(f"{small}/{name}.parquet", data / f"{name}.parquet")
+    cube = spark.read.parquet(f"{small}/chlorophyll_cube.parquet")
+    newest = cube.agg(F.max("longitude")).first()[0]
+    cube.filter(F.col("longitude") < newest).write.parquet(str(data / "chlorophyll_cube.parquet"))
+    chlorophyll.chlorophyll_year_refresh(spark, str(data), str(table))
+    before = year_files(f"{table}/merged")
+    cube.filter(F.col("longitude") == newest).write.mode("append").parquet(str(data / "chlorophyll_cube.parquet"))
+    found = chlorophyll.chlorophyll_year_refresh(spark, str(data), str(table))
+    whole = chlorophyll.chlorophyll_merge(spark, str(data))
+    latest = found.agg(F.max("year")).first()[0]
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, whole.filter(F.col("year") == latest).collect()))
+    after = year_files(f"{table}/merged")
+    assert {y: f for y, f in after.items() if y != f"year={latest}"} == {y: f for y, f in before.items() if y != f"year={latest}"}
+
+
 @pytest.mark.parametrize("moved", [False, True])
 def test_withdrawn_year_is_emptied(spark, small, tmp_path, moved):
     data, table = tmp_path / "data", str(tmp_path / "clip")

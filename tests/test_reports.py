@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -51,6 +52,24 @@ def test_trend_keeps_lines_and_series_apart(spark):
     assert moved([r["v_trend"] for r in curve]) < moved([r["v"] for r in curve])
 
 
+def test_trend_moves_no_more_than_the_values(spark):
+    rng = random.Random(4)
+    series = {"step": [(7 * k, 0.0 if k < 60 else 10.0) for k in range(120)], "line": [(k * k % 11 + 12 * k, 2.5 * (k * k % 11 + 12 * k)) for k in range(90)]}
+    series |= {f"random {n}": [(day, rng.gauss(0, 3)) for day in sorted(rng.sample(range(1500), 150))] for n in range(20)}
+    series["shifted"] = [(day, v + 100) for day, v in series["random 0"]]
+    rows = [(name, DAY + dt.timedelta(days=day), v, -v) for name, held in series.items() for day, v in held]
+    rng.shuffle(rows)
+    found: dict[str, list] = {}
+    for r in bottom.with_smooth_trends(spark.createDataFrame(rows, "eco2 string, date date, v double, w double"), "eco2", ["v", "w"]).orderBy("date").collect():
+        found.setdefault(r["eco2"], []).append(r)
+    moved = lambda held, column: sum(abs(b[column] - a[column]) for a, b in zip(held, held[1:]))
+    for name, held in found.items():
+        assert len(held) == len(series[name]) and moved(held, "v_trend") <= moved(held, "v") + 1e-9, name
+        assert all(r["w_trend"] == pytest.approx(-r["v_trend"]) for r in held)
+    assert all(r["v_trend"] == pytest.approx(r["v"]) for r in found["line"])
+    assert [r["v_trend"] for r in found["shifted"]] == pytest.approx([r["v_trend"] + 100 for r in found["random 0"]])
+
+
 def test_cell_trend_weighs_years_alike(spark):
     cell = (1, 2, "Northern Bering Sea", -170.0, 60.0, -50.0)
     temps = [(2000, 1, 1.0), (2000, 2, 3.0), (2001, 1, 4.0), (2002, 1, None), (2003, 1, 8.0)]
