@@ -10,9 +10,8 @@ Climatology
     always 61).  For each index d the pool holds the baseline values of
     the days whose index is within ``pool_half`` of d, circularly; the raw
     seasonal mean and 90th percentile of the pool are then averaged over
-    ``smooth_half`` indices either side, circularly.  Both circular
-    windows are an ``explode`` of offsets followed by a grouped aggregate,
-    so the work is a pair of small shuffles keyed by (series, index).
+    ``smooth_half`` indices either side, circularly.  A series' values are
+    kept as one array per index, so no row is copied for its neighbours.
 
 Events
     A day is hot when its value exceeds the threshold.  Maximal runs of
@@ -24,6 +23,8 @@ Events
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,40 +41,59 @@ EXACT = "decimal(38,18)"
 CATEGORY_NAMES = ["Moderate", "Strong", "Severe", "Extreme"]
 
 
-def exact_avg(c: str) -> Column:
-    """Mean summed in exact decimal arithmetic, so the result does not
-    depend on the order in which partial sums meet after a shuffle.  A
-    threshold that ties with a temperature then ties on every run."""
-    return F.avg(F.col(c).cast(EXACT)).cast("double")
+def _held(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _exact_mean(sums: Column, count: Column) -> Column:
+    """Mean of ``count`` values from their partial sums, in exact decimal
+    arithmetic: the result does not depend on the order in which rows meet after
+    a shuffle, so a threshold that ties with a temperature ties on every run."""
+    whole = F.reduce(sums, F.lit(0).cast(EXACT), lambda a, b: (a + b).cast(EXACT))
+    return (whole.cast("decimal(38,22)") / count).cast("double")
 
 
-def _circular_window(idx: Column, half: int) -> Column:
-    """One row per index within ``half`` of ``idx``, wrapped into 1..366."""
+def _near(days: Column, index: Column, half: int) -> Column:
+    """Entries of a whole year's array within ``half`` days of an index, circularly."""
     offsets = F.sequence(F.lit(-half), F.lit(half))
-    return F.explode(F.transform(offsets, lambda o: (F.pmod(idx + o - 1, F.lit(DAYS_ON_AXIS)) + 1).cast("int")))
+    return F.filter(F.transform(offsets, lambda o: F.get(days, F.pmod(index - 1 + o, F.lit(DAYS_ON_AXIS)))), lambda day: day.isNotNull())
+
+
+def _percentile(ordered: Column, share: float) -> Column:
+    """Percentile of a sorted array, between neighbours in proportion."""
+    place = (F.size(ordered) - 1) * F.lit(share)
+    low, high = F.floor(place).cast("int"), F.ceil(place).cast("int")
+    return F.when(low == high, F.get(ordered, low)).otherwise((high - place) * F.get(ordered, low) + (place - low) * F.get(ordered, high))
 
 
 def climatology(daily: DataFrame, key: str, date_col: str, value_col: str, first: str, last: str,
-                pool_half: int = POOL_HALF, smooth_half: int = SMOOTH_HALF,
-                percentile: float = PERCENTILE, approx_accuracy: int | None = None) -> DataFrame:
+                pool_half: int = POOL_HALF, smooth_half: int = SMOOTH_HALF, percentile: float = PERCENTILE) -> DataFrame:
     """Seasonal mean ``seas`` and threshold ``thresh`` per (key, doy).
 
-    Baseline days are ``first``..``last`` inclusive (ISO dates).  With
-    ``approx_accuracy`` the raw percentile comes from Spark's mergeable
-    quantile sketch (``percentile_approx``) instead of the exact,
-    interpolated ``percentile``.
+    Baseline days are ``first``..``last`` inclusive (ISO dates).  The values are
+    hashed by series once; all further steps stay with the series.
     """
     base = (daily.filter(F.col(date_col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
                          & F.col(value_col).isNotNull())
-            .select(F.col(key), day_index_366(date_col).alias("_idx"), F.col(value_col).alias("_v")))
-    pooled = base.select(key, "_v", _circular_window(F.col("_idx"), pool_half).alias("doy"))
-    if approx_accuracy:
-        pct = F.percentile_approx("_v", percentile, approx_accuracy)
-    else:
-        pct = F.percentile("_v", percentile)
-    raw = pooled.groupBy(key, "doy").agg(exact_avg("_v").alias("seas_raw"), pct.cast("double").alias("thresh_raw"))
-    spread = raw.select(key, "seas_raw", "thresh_raw", _circular_window(F.col("doy"), smooth_half).alias("doy"))
-    return spread.groupBy(key, "doy").agg(exact_avg("seas_raw").alias("seas"), exact_avg("thresh_raw").alias("thresh"))
+            .select(F.col(key), day_index_366(date_col).alias("_idx"), F.col(value_col).alias("_v")).repartition(key))
+    held = base.groupBy(key, "_idx").agg(F.struct(F.collect_list("_v").alias("values"), F.sum(F.col("_v").cast(EXACT)).alias("sum")).alias("_day"))
+    series = held.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_idx", "_day"))).alias("_held"))
+    axis = F.sequence(F.lit(1), F.lit(DAYS_ON_AXIS))
+
+    def pooled(pool: Column) -> Column:
+        values = F.sort_array(F.flatten(F.transform(pool, lambda day: day["values"])))
+        return _held(values, lambda v: F.when(F.size(v) > 0, F.struct(
+            _exact_mean(F.transform(pool, lambda day: day["sum"]), F.size(v)).alias("seas"), _percentile(v, percentile).cast("double").alias("thresh"))))
+
+    def smoothed(index: Column, near: Column) -> Column:
+        mean = lambda name: _exact_mean(F.transform(near, lambda day: day[name].cast(EXACT)), F.size(near)).alias(name)
+        return F.when(F.size(near) > 0, F.struct(index.alias("doy"), mean("seas"), mean("thresh")))
+
+    year = F.transform(axis, lambda d: F.element_at("_held", d))
+    raw = _held(year, lambda days: F.transform(axis, lambda d: _held(_near(days, d, pool_half), pooled)))
+    smooth = _held(raw, lambda days: F.transform(axis, lambda d: _held(_near(days, d, smooth_half), lambda near: smoothed(d, near))))
+    return series.select(key, F.inline(F.filter(smooth, lambda day: day.isNotNull())))
 
 
 def complete_series(daily: DataFrame, key: str, date_col: str, value_col: str) -> DataFrame:

@@ -41,10 +41,9 @@ class Heatwaves:
     day rows are shared by events and categories.
     """
 
-    def __init__(self, daily: DataFrame, baseline: tuple[str, str] = BASELINE,
-                 approx_accuracy: int | None = None):
+    def __init__(self, daily: DataFrame, baseline: tuple[str, str] = BASELINE):
         self.daily = daily
-        self.clim = hw.climatology(daily, "region", "date", "temp", *baseline, approx_accuracy=approx_accuracy)
+        self.clim = hw.climatology(daily, "region", "date", "temp", *baseline)
         self.days = hw.with_climatology(hw.complete_series(daily, "region", "date", "temp"), self.clim, "region")
 
     def events(self) -> DataFrame:
@@ -181,14 +180,12 @@ def area_series(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("esr_region").alias("region"), F.col("read_date").alias("date"), F.col("meansst").alias("temp"))
 
 
-def approx_threshold_climatology(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Climatology of every regional series with a sketch-based threshold.
+def approx_threshold_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal mean and threshold of every regional series at once.
 
-    ``percentile_approx`` merges partial sketches map-side, so the pools
-    of thousands of series never have to be gathered value by value.
+    A series' baseline is small enough for exact percentiles, so none is estimated.
     """
-    clim = hw.climatology(area_series(spark, data_dir), "region", "date", "temp", *BASELINE,
-                          approx_accuracy=accuracy)
+    clim = hw.climatology(area_series(spark, data_dir), "region", "date", "temp", *BASELINE)
     return clim.select(F.col("region").alias("esr_region"), "doy", "seas", "thresh")
 
 

@@ -126,7 +126,7 @@ def test_approx_threshold_on_built_rows(spark):
     rows += [("Y", d0 + dt.timedelta(days=k), 4.0) for k in range(400)]
     df = spark.createDataFrame(rows, "region string, date date, temp double")
     args = ("region", "date", "temp", "2000-01-01", "2002-12-31")
-    approx = {(r["region"], r["doy"]): r for r in hw.climatology(df, *args, approx_accuracy=10000).collect()}
+    approx = {(r["region"], r["doy"]): r for r in hw.climatology(df, *args).collect()}
     lo = {(r["region"], r["doy"]): r["thresh"] for r in hw.climatology(df, *args, percentile=0.89).collect()}
     hi = {(r["region"], r["doy"]): r["thresh"] for r in hw.climatology(df, *args, percentile=0.91).collect()}
     assert set(approx) == set(lo) == set(hi)

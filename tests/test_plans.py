@@ -38,9 +38,19 @@ def test_chlorophyll_merge_shuffles_the_cube_once(spark, data_root):
         cube = read_table(spark, data_dir, "chlorophyll_cube")
         plan = _plan(chlorophyll.merge_years(chlorophyll.cube_rows(cube), lookup, 2003, 2021))
     # One exchange per join side: the cube's repartition by (pixel, year),
-    # reused by its de-duplication and by the join, and the lookup's.
+    # reused by its de-duplication and by the join, and the lookup's.  Texts
+    # stay out of both; the small lookup attaches them by broadcast.
     assert plan.count("Exchange hashpartitioning") == 2, plan
     assert "SortMergeJoin" in plan and "pixel" in plan
+    assert plan.index("BroadcastExchange") > plan.index("SortMergeJoin") and "Ecosystem" not in plan[plan.index("SortMergeJoin"):plan.index("BroadcastExchange")]
+
+
+def test_climatology_copies_no_row(spark):
+    from seastate.operators import heatwave as hw
+
+    daily = spark.createDataFrame([], "region string, date date, temp double")
+    plan = _plan(hw.climatology(daily, "region", "date", "temp", "1985-12-01", "2015-11-30"))
+    assert "explode" not in plan and plan.count("Exchange") == 1, plan
 
 
 def test_chlorophyll_outside_the_lookup_is_dropped_before_the_shuffle(spark, data_root, tmp_path):
