@@ -12,6 +12,9 @@ order or grouping in which pages are applied.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +74,17 @@ def load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- upsert job
 
+# Subregions are dealt to this many buckets, so that a page rewrites the files of
+# its own decade and bucket only; a single year would make for very small files.
+BUCKETS = 16
+PARTS = ["decade", "bucket"]
+
+
+def with_parts(rows: DataFrame) -> DataFrame:
+    """Add the partition columns: decade of the date and subregion bucket."""
+    return rows.withColumns({"decade": F.floor(F.year("date") / 10).cast("int") * 10, "bucket": F.pmod(F.xxhash64("ecosystem_sub"), F.lit(BUCKETS)).cast("int")})
+
+
 def feed_table_paths(table_dir: str) -> dict[str, str]:
     return {
         "daily": f"{table_dir}/daily",
@@ -87,11 +101,11 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
 
     1. pages already listed in ``processed_pages`` are skipped; the others
        are parsed once;
-    2. valid records go to ``records`` (partitioned by year), invalid ones to
-       ``quarantine`` with their page id; a record already there, known by
-       page id and position, is not added again;
-    3. for every year touched, the year's partition of ``daily`` is
-       recomputed from ``records`` and replaced;
+    2. valid records go to ``records`` (partitioned by decade and
+       subregion bucket), invalid ones to ``quarantine`` with their page id; a record
+       already there, known by page id and position, is not added again;
+    3. every partition of ``daily`` with new records is recomputed from
+       ``records`` and replaced;
     4. the page ids are appended to ``processed_pages``.
 
     A stop before step 4 makes the next run repeat the same pages and leaves
@@ -102,16 +116,18 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
     if table_exists(spark, p["processed"]):
         done = spark.read.parquet(p["processed"]).select("page_id")
         new_pages = new_pages.join(done, "page_id", "left_anti")
-    with staged(page_records(new_pages).withColumn("year", F.year("date")), "feed_records") as recs:
+    with staged(with_parts(page_records(new_pages)), "feed_records") as recs:
         valid = recs.filter("valid").drop("valid", "read_ts")
-        append_missing(valid, p["records"], RECORD_KEY, ["year"])
-        append_missing(recs.filter(~F.col("valid")).drop("year"), p["quarantine"], RECORD_KEY)
-        # The touched years are a handful of values, used for partition pruning.
-        touched = [r[0] for r in valid.select("year").distinct().collect()]
+        append_missing(valid, p["records"], RECORD_KEY, PARTS)
+        append_missing(recs.filter(~F.col("valid")).drop(*PARTS), p["quarantine"], RECORD_KEY)
+        # The touched partitions are few values, used for partition pruning.
+        touched: dict[int, list[int]] = {}
+        for decade, bucket in valid.select(*PARTS).distinct().collect():
+            touched.setdefault(decade, []).append(bucket)
         if touched:
-            recent = spark.read.parquet(p["records"]).filter(F.col("year").isin(touched))
-            daily = latest_values(recent).withColumn("year", F.year("date"))
-            overwrite_partitions(daily, p["daily"], ["year"])
+            changed = reduce(or_, [(F.col("decade") == decade) & F.col("bucket").isin(buckets) for decade, buckets in touched.items()])
+            daily = with_parts(latest_values(spark.read.parquet(p["records"]).filter(changed)))
+            overwrite_partitions(daily, p["daily"], PARTS)
     append_table(new_pages.select("page_id", "fetched_at"), p["processed"])
     return p
 

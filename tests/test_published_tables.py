@@ -78,6 +78,17 @@ def test_readers_never_see_a_mix(spark, undisturbed, tmp_path, monkeypatch, stop
         assert published(spark, root) == new
 
 
+def test_a_page_rewrites_only_its_bucket(spark, tmp_path):
+    files = lambda: {str(p.relative_to(tmp_path)) for p in tmp_path.glob("daily/decade=*/bucket=*/*.parquet")}
+    feed.apply_feed_pages(spark, spark.createDataFrame(OLD, SCHEMAS["sst_feed_pages"]), str(tmp_path))
+    before = files()
+    feed.apply_feed_pages(spark, spark.createDataFrame([page(30, AREAS[0], dt.date(1991, 12, 5), 3, 7.0)], SCHEMAS["sst_feed_pages"]), str(tmp_path))
+    folder = lambda names: {name.rsplit("/", 1)[0] for name in names}
+    gone = folder(before - files())
+    assert len(gone) == 1 == len(folder(files() - before)) and len(folder(before)) >= 4
+    assert rows(feed.daily_table(spark, str(tmp_path)).filter("meansst >= 7")) != []
+
+
 def test_no_version_before_the_first(spark, tmp_path):
     assert versions.current_version(spark, str(tmp_path)) is None
     (report,) = {tuple(r)[1:] for r in four_panel.update_four_panels(spark, spark.createDataFrame([], SCHEMAS["sst_feed_pages"]), str(tmp_path))
