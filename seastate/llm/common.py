@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +19,21 @@ from seastate.session import run_dir
 BATCH_BYTES = 4 << 20
 
 
+_listening: list[list[Scratch]] = []
+
+
+@contextmanager
+def cleared() -> Iterator[None]:
+    """Remove all intermediate tables begun inside the block when it ends."""
+    _listening.append([])
+    try:
+        yield
+    finally:
+        for scratch in _listening.pop():
+            for name in list(scratch.written):
+                scratch.drop_path(name)
+
+
 class Scratch:
     """Intermediate tables of one run, written to the folder all executors share.
 
@@ -29,6 +45,8 @@ class Scratch:
         self.spark = spark
         self.folder = run_dir(spark, job)
         self.written: dict[int, str] = {}
+        for begun in _listening[-1:]:
+            begun.append(self)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
@@ -38,7 +56,10 @@ class Scratch:
         return table
 
     def drop(self, table: DataFrame) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(id(table)))
+        self.drop_path(id(table))
+
+    def drop_path(self, name: int) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(name))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
@@ -46,6 +67,14 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def free_prefix(documents: DataFrame, *names: str) -> str:
+    """Underscores that make none of the names one of the documents' columns."""
+    taken, prefix = {c.lower() for c in documents.columns}, "_"
+    while any(f"{prefix}{name}" in taken for name in names):
+        prefix += "_"
+    return prefix
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often it is used."""
     return F.element_at(F.transform(F.array(value), body), 1)

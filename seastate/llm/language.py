@@ -43,10 +43,15 @@ MODEL_CELLS = 1 << 23
 TERMS = 1 << 22
 # Rejection: allowed excess over a language's mean, as a share of it and in standard errors.
 EXCESS, ERRORS = 0.35, 8.0
+# Letters, and a few signs such as superscript digits that are none.
 LETTER = re.compile(r"[^\W\d_]")
 BITS = np.uint64(16)
 
 
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in LETTER.finditer(text))
+
+
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each character with the three before it, packed into 64 bits, and the texts' starts.
 
@@ -361,7 +366,7 @@ def delivered(spark: SparkSession, model: Model | BlockedModel) -> Callable[[],
 def judge(model: Model | BlockedModel, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Language, score, cross-entropy and acceptance of each text."""
     texts = [text or "" for text in texts]
-    lettered = [i for i, text in enumerate(texts) if LETTER.search(text)]
+    lettered = [i for i, text in enumerate(texts) if has_letter(text)]
     lang, score = np.full(len(texts), "und", object), np.zeros(len(texts))
     entropy, accepted = np.full(len(texts), np.nan), np.zeros(len(texts), bool)
     if lettered and not model.langs:

@@ -11,7 +11,9 @@ make up for it, so a tiny one does not lower the rest.  If no cell is exhausted,
 all probabilities are raised until the largest is 1.
 
 Targets are the dimensions' own token shares raised to a power below 1, which
-lifts small sources and languages, unless a table of shares is given.
+lifts small sources and languages, unless a table of shares is given.  A value
+that such a table leaves out keeps its share of all tokens; the listed ones
+divide the rest.
 
 Null sources, languages and topics are values of their own.  Empty texts count
 one token.  Rows without an id are decided by their text; repeated rows are
@@ -23,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seastate.llm.common import Scratch, table
+from seastate.llm.common import Scratch, free_prefix, table
 
 # Power applied to each dimension's token shares.
 POWERS = {"source": 0.9, "lang": 0.9, "topic": 1.0}
@@ -64,6 +66,16 @@ def target_shares(sums: DataFrame, dimension: str) -> DataFrame:
     return raised.join(F.broadcast(raised.agg(F.sum("share").alias("whole")))).select(dimension, (F.col("share") / F.col("whole")).alias("share"))
 
 
+def completed(sums: DataFrame, shares: DataFrame, dimension: str) -> DataFrame:
+    """A given table of shares with a share for every value of the dimension."""
+    listed = shares.filter("share > 0").groupBy(dimension).agg(F.sum("share").alias("given"))
+    held = sums.groupBy(dimension).agg(F.sum("tokens").alias("held")).join(listed, dimension, "left")
+    left_out = F.col("given").isNull()
+    whole = held.agg(F.sum("held").alias("whole"), F.sum("given").alias("asked"), F.sum(F.when(left_out, F.col("held")).otherwise(0)).alias("other"))
+    return held.join(F.broadcast(whole)).select(dimension, F.when(left_out, F.col("held") / F.col("whole")).otherwise(
+        F.col("given") / F.col("asked") * (1 - F.col("other") / F.col("whole"))).alias("share"))
+
+
 def target_tokens(sums: DataFrame, shares: DataFrame, dimension: str, size: float, scratch: Scratch) -> DataFrame:
     """Tokens wanted of each value: ``size`` dealt out by share, at most what the value has."""
     held = scratch.write(sums.groupBy(dimension).agg(F.sum("tokens").alias("held")).join(shares, dimension), f"held-{dimension}")
@@ -81,7 +93,7 @@ def target_tokens(sums: DataFrame, shares: DataFrame, dimension: str, size: floa
 def rake(sums: DataFrame, targets: dict[str, DataFrame], scratch: Scratch, rounds: int = ROUNDS) -> DataFrame:
     """Cell weights whose sums over each dimension meet its targets.
 
-    ``sums`` has the dimensions and ``tokens``; a round scales the weights to
+    ``sums`` has the dimensions and ``tokens``, and the targets list all values; a round scales the weights to
     each dimension's targets in turn.  A weight counts as the cell's tokens at
     most; what such cells can't give is raked onto the value's other cells.
     """
@@ -109,7 +121,7 @@ def chances(placed: DataFrame, scratch: Scratch, targets: dict[str, DataFrame] |
     dimensions = list(POWERS)
     sums = scratch.write(placed.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")), "cells")
     size = sample * (sums.agg(F.sum("tokens")).first()[0] or 0)
-    wanted = {d: target_tokens(sums, (targets or {}).get(d) or target_shares(sums, d), d, size, scratch) for d in dimensions}
+    wanted = {d: target_tokens(sums, completed(sums, targets[d], d) if d in (targets or {}) else target_shares(sums, d), d, size, scratch) for d in dimensions}
     ratio = rake(sums, wanted, scratch).withColumn("ratio", F.col("weight") / F.col("tokens"))
     return ratio.join(F.broadcast(ratio.agg(F.max("ratio").alias("most")))).select(
         *dimensions, F.least(F.lit(1.0), F.col("ratio") / F.least(F.lit(1.0), "most")).alias("probability"))
@@ -131,9 +143,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_mix(documents: DataFrame) -> DataFrame:
-    """The sampled documents, with or without an id, and their inclusion probability."""
+    """The sampled documents, with or without an id, and their inclusion ``probability`` (in place of an earlier one)."""
     chance = chances(cells(documents, topic()), Scratch(documents.sparkSession, "mixing"))
-    placed = documents.withColumns({f"_{name}": mark for name, mark in marks(topic()).items() if name != "tokens"})
-    return (placed.join(chance.select(*(F.col(d).alias(f"_{d}") for d in POWERS), F.col("probability").alias("_probability")),
-                        [f"_{d}" for d in POWERS])
-            .filter(F.col("_draw") < F.col("_probability")).select(*documents.columns, F.col("_probability").alias("probability")))
+    prefix = free_prefix(documents, *POWERS, "draw", "probability")
+    placed = documents.withColumns({prefix + name: mark for name, mark in marks(topic()).items() if name != "tokens"})
+    known = chance.select(*(F.col(d).alias(prefix + d) for d in POWERS), F.col("probability").alias(f"{prefix}probability"))
+    return (placed.join(known, [prefix + d for d in POWERS]).filter(F.col(f"{prefix}draw") < F.col(f"{prefix}probability"))
+            .select(*(c for c in documents.columns if c.lower() != "probability"), F.col(f"{prefix}probability").alias("probability")))

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.common import Scratch, slices, table
+from seastate.llm.common import Scratch, free_prefix, slices, table
 
 LENGTH = 100
 # Bytes of an anchor (a sum of 16 and 8, see below).
@@ -342,8 +342,9 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_repeats(documents: DataFrame) -> DataFrame:
     """The documents without repeated passages; one that loses all its text goes."""
-    cut = cut_repeats(documents).select("doc_id", F.col("kept").alias("_kept")).dropDuplicates(["doc_id"])
-    left = documents.join(cut, "doc_id", "left").filter(F.col("_kept").isNull() | (F.col("_kept") != ""))
-    text = F.coalesce("_kept", "text")
-    chars = {"n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept"))} if "n_chars" in documents.columns else {}
+    kept = free_prefix(documents, "kept") + "kept"
+    cut = cut_repeats(documents).select("doc_id", F.col("kept").alias(kept)).dropDuplicates(["doc_id"])
+    left = documents.join(cut, "doc_id", "left").filter(F.col(kept).isNull() | (F.col(kept) != ""))
+    text = F.coalesce(kept, "text")
+    chars = {"n_chars": F.when(F.col(kept).isNull(), F.col("n_chars")).otherwise(F.length(kept))} if "n_chars" in documents.columns else {}
     return left.withColumns({"text": text, **chars}).select(*documents.columns)

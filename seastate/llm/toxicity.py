@@ -3,8 +3,10 @@
 Words and word beginnings (inflected forms share one) get weights from
 labelled texts: the log-odds of occurring in a toxic
 text against a clean one, with a Dirichlet prior shaped like the whole
-vocabulary, kept where it exceeds its standard error clearly.  A text counts
-once per word and by the word's context, so near copies don't add weight.
+vocabulary.  A word is listed if it stands in more toxic texts than chance would
+put there: an exact test of its counts, with a stated share of false finds.  A
+text counts once per word and by the word's context, so near copies don't add
+weight.
 
 In a text, listed words score their weight and each other word costs a little;
 one linear scan finds all disjoint maximal segments.  A segment's score is
@@ -29,13 +31,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seastate.llm.common import held_out, shipped, slices, table
+from seastate.llm.common import Scratch, held_out, shipped, slices, table
 
-# Labelled rows the classifier is fitted on, at most, and words it keeps.
+# Labelled rows the classifier is fitted on, at most.
 TRAIN_ROWS = 10_000
-MAX_WORDS = 20_000
-# Weight of the prior, in texts; least log-odds in standard errors.
-PRIOR, ERRORS = 100.0, 4.5
+# Weight of the prior, in texts; share of listed words that may be there by chance.
+PRIOR, FALSE_FINDS = 100.0, 0.01
 # So many unlisted words cost as much as a typical listed word gains.
 SPAN = 60
 # Segments below this score are noise and not looked at.
@@ -67,10 +68,12 @@ class Model:
         """All maximal segments as (first word, end, score), in order of position.
 
         Listed words are the only gains, so the scan visits them alone.  Each
-        entry keeps the running total before and after it; a new gain is
-        merged with earlier entries as long as that raises its total.
+        entry keeps the running total before and after it, and the last entry
+        before it with a lower total; a new gain is merged with earlier entries as
+        long as that raises its total.  Following those links keeps the time in
+        proportion to the text.
         """
-        found: list[tuple[int, int, float, float]] = []
+        found: list[tuple[int, int, float, float, int]] = []
         total, last = 0.0, 0
         for at, word in enumerate(words):
             weight = self.weight(word)
@@ -78,17 +81,15 @@ class Model:
                 continue
             before = total - self.cost * (at - last)
             total, last = before + weight, at + 1
-            start, low, high = at, before, total
-            while True:
-                k = len(found) - 1
-                while k >= 0 and found[k][2] >= low:
-                    k -= 1
-                if k < 0 or found[k][3] >= high:
-                    break
-                start, low = found[k][0], found[k][2]
+            start, low, high, k = at, before, total, len(found) - 1
+            while k >= 0 and found[k][2] >= low:
+                k = found[k][4]
+            while k >= 0 and found[k][3] < high:
+                start, _, low, _, lower = found[k]
                 del found[k:]
-            found.append((start, at + 1, low, high))
-        return [(start, end, high - low) for start, end, low, high in found if high - low >= LEAST_SCORE]
+                k = lower
+            found.append((start, at + 1, low, high, k))
+        return [(start, end, high - low) for start, end, low, high, _ in found if high - low >= LEAST_SCORE]
 
     def evidence(self, segments: list[tuple[int, int, float]], n_words: int) -> float:
         """Score of all segments beyond what chance reaches in a text this long."""
@@ -103,8 +104,15 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def word_weights(training: DataFrame) -> DataFrame:
-    """Log-odds and standard error per word from rows (``doc_id``, ``text``, ``toxic``)."""
+def chance_of(y1: int, y0: int, n1: int, n0: int) -> float:
+    """Probability that at least ``y1`` of ``y1 + y0`` texts drawn from ``n1`` toxic and ``n0`` clean ones are toxic."""
+    ways = lambda n, k: math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
+    drawn = y1 + y0
+    return math.fsum(math.exp(ways(n1, k) + ways(n0, drawn - k) - ways(n1 + n0, drawn)) for k in range(max(y1, drawn - n0), min(drawn, n1) + 1))
+
+
+def word_weights(training: DataFrame) -> dict[str, float]:
+    """Log-odds of the words typical of toxic texts, from rows (``doc_id``, ``text``, ``toxic``)."""
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     places = F.flatten(F.transform("words", lambda w, i: F.transform(
         F.array_distinct(F.array(w, *(F.substring(w, 1, n) for n in BEGINNINGS))), lambda feature: F.struct(
@@ -112,12 +120,26 @@ def word_weights(training: DataFrame) -> DataFrame:
     once = (training.select("doc_id", "toxic", words.alias("words"))
             .select("doc_id", "toxic", F.inline(places)).groupBy("doc_id", "toxic", "word").agg(F.min("context").alias("context"))
             .select("toxic", "word", "context").distinct())
-    texts = training.agg(F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0"))
-    seen = once.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("y1"), F.count_if(F.col("toxic") == 0).alias("y0"))
-    prior = PRIOR * (F.col("y1") + F.col("y0")) / (F.col("n1") + F.col("n0"))
-    odds = [F.log((F.col(f"y{k}") + prior) / (F.col(f"n{k}") + PRIOR - F.col(f"y{k}") - F.least(prior, F.lit(PRIOR - 1)))) for k in (1, 0)]
-    error = F.sqrt(1 / (F.col("y1") + prior) + 1 / (F.col("y0") + prior))
-    return seen.join(F.broadcast(texts)).select("word", (odds[0] - odds[1]).alias("weight"), error.alias("error"))
+    n1, n0 = training.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    scratch = Scratch(training.sparkSession, "toxicity")
+    seen = scratch.write(once.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("y1"), F.count_if(F.col("toxic") == 0).alias("y0")), "words")
+    # Many words share their counts, and the bounded training rows bound both.
+    kinds = sorted((chance_of(y1, y0, n1, n0), y1, y0, n) for y1, y0, n in seen.filter("y1 > 0").groupBy("y1", "y0").count().collect())
+    every, so_far, level = seen.count(), 0, -1.0
+    for chance, _, _, n in kinds:  # the largest level that keeps false finds below their share
+        so_far += n
+        if chance * every <= FALSE_FINDS * so_far:
+            level = chance
+    weights = {}
+    for chance, y1, y0, _ in kinds:
+        prior = PRIOR * (y1 + y0) / (n1 + n0)
+        odds = [math.log((y + prior) / (n + PRIOR - y - min(prior, PRIOR - 1))) for y, n in ((y1, n1), (y0, n0))]
+        if chance <= level and odds[0] - odds[1] > LEAST_SCORE:
+            weights[y1, y0] = odds[0] - odds[1]
+    if not weights:
+        return {}
+    listed = training.sparkSession.createDataFrame([(*key, weight) for key, weight in weights.items()], "y1 long, y0 long, weight double")
+    return dict(seen.join(F.broadcast(listed), ["y1", "y0"]).select("word", "weight").collect())
 
 
 def _scores(documents: DataFrame, model: Model, extra: str = "") -> DataFrame:
@@ -151,9 +173,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Mo
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     training = documents.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    listed = (word_weights(training).filter((F.col("weight") > ERRORS * F.col("error")) & (F.col("weight") > LEAST_SCORE))
-              .orderBy(F.desc(F.col("weight") / F.col("error")), "word").limit(MAX_WORDS).collect())
-    model = Model({row["word"]: row["weight"] for row in listed})
+    model = Model(word_weights(training))
     if model.weights:
         model.cost = float(np.median(list(model.weights.values()))) / SPAN
     seen = _scores(training, model, "toxic").drop("score").collect()  # at most `rows` rows
