@@ -1,7 +1,14 @@
 """From raw documents to a training mix: five stages over whole tables.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns what it keeps; the
-result is written and read again before the next stage starts.
+result is written and read again before the next stage starts, and the tables
+a stage made on its way, its input among them, are removed then.
+
+Documents with a null or empty text belong to no language and go in the first
+stage.  Repeated rows are copies, of which the second stage keeps one, whatever
+their ids; rows without an id stay as long as their text does.  An empty table gives an
+empty one.  Columns besides those of ``documents`` are kept; a ``probability``
+from an earlier run is replaced.
 """
 
 from __future__ import annotations
@@ -9,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seastate.llm import decontamination, language, mixing, repeats, simhash
-from seastate.llm.common import Scratch, table
+from seastate.llm.common import Scratch, cleared, table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,5 +58,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs = table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = scratch.write(stage(spark, docs, data_dir), f"stage-{number}")
+        with cleared():
+            kept = scratch.write(stage(spark, docs, data_dir), f"stage-{number}")
+        if number:
+            scratch.drop(docs)
+        docs = kept
     return docs
