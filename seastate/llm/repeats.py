@@ -23,10 +23,12 @@ found in any of them.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,22 +38,16 @@ from seastate.llm.common import Scratch, free_prefix, slices, table
 LENGTH = 100
 # Bytes of an anchor (a sum of 16 and 8, see below).
 ANCHOR = 24
-# Text positions handled at once when anchors are looked for, and in one suffix array.
-SEGMENT = 1 << 20
+# Text positions handled at once when anchors are looked for (about), and in one suffix array.
+SEGMENT = 1 << 15
 SUFFIXES = (1 << 21) - 2
 # Stretches of one anchor that a task compares itself, and bytes a shard holds, about.
 CROWDED = 40_000
 SHARD_BYTES = 12 << 20
 
 
-def anchors(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, first window and number of windows of each run of windows with one anchor.
-
-    ``text`` holds at most ``SEGMENT`` bytes.
-    """
-    n = len(text) - length + 1
-    if n <= 0:
-        return (np.empty(0, np.uint64),) * 3
+def substring_hashes(text: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from each position on."""
     factor = np.uint64(0x9E3779B97F4A7C15)
     grown = {1: text.astype(np.uint64) + np.uint64(1)}
     for size in (1, 2, 4, 8):
@@ -61,8 +57,18 @@ def anchors(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
     code ^= code >> np.uint64(29)
     code *= np.uint64(0xBF58476D1CE4E5B9)
     code ^= code >> np.uint64(32)
+    return code
+
+
+def anchors(pieces: list[bytes], length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor hash, piece, first window and number of windows of each run of windows with one anchor.
+
+    The pieces hold less than ``2 ** 20`` bytes together and at least ``length`` each.
+    """
+    text = np.frombuffer(b"".join(pieces), np.uint8)
+    code = substring_hashes(text)
     # Smallest hash of a window, the leftmost of equal ones: the position is in the low bits.
-    low = np.uint64(20)
+    low, n = np.uint64(20), len(text) - length + 1
     least = (code >> low << low) | np.arange(len(code), dtype=np.uint64)
     span, width = 1, length - ANCHOR + 1
     while 2 * span <= width:
@@ -70,29 +76,43 @@ def anchors(text: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndar
         span *= 2
     if span < width:
         least = np.minimum(least[:n], least[width - span:width - span + n])
-    at = (least & np.uint64((1 << 20) - 1)).astype(np.int64)
+    ends = np.cumsum([len(p) for p in pieces])
+    starts = np.append(0, ends[:-1])
+    inside = np.ones(n, bool)
+    for end in ends[:-1].tolist():
+        inside[end - length + 1:end] = False
+    windows = np.flatnonzero(inside)
+    at = (least[windows] & np.uint64((1 << 20) - 1)).astype(np.int64)
     first = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
-    return code[at[first]], first, np.diff(first, append=n)
+    piece = np.searchsorted(starts, windows[first], side="right") - 1
+    return code[at[first]], piece, windows[first] - starts[piece], np.diff(first, append=len(at))
 
 
 def find_anchors(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """``h`` (anchor), ``doc_id``, ``lo`` (first window) and ``n`` (windows) of every run."""
 
+    def blocks(batch: pa.RecordBatch) -> Iterator[list[tuple[int, int, bytes]]]:
+        block, size = [], 0
+        for doc, data in zip(batch.column("doc_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
+            for at in range(0, len(data) - length + 1, SEGMENT - length + 1):
+                block.append((doc, at, data[at:at + SEGMENT]))
+                size += len(block[-1][2])
+                if size >= SEGMENT:
+                    yield block
+                    block, size = [], 0
+        if block:
+            yield block
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole)):
-            parts = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                for at in range(0, max(1, len(data) - length + 1), SEGMENT - length + 1):
-                    code, first, n = anchors(data[at:at + SEGMENT], length)
-                    parts.append((code, np.full(len(code), doc), first.astype(np.int64) + at, n))
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 4
+        for block in (block for whole in batches for part in slices(whole) for block in blocks(part)):
+            docs, offsets, pieces = zip(*block)
+            code, piece, first, n = anchors(pieces, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0].astype(np.uint64).view(np.int64)), pa.array(columns[1].astype(np.int64)),
-                 pa.array(columns[2].astype(np.int32)), pa.array(columns[3].astype(np.int32))], ["h", "doc_id", "lo", "n"])
+                [pa.array(code.view(np.int64)), pa.array(np.array(docs)[piece]), pa.array((first + np.array(offsets)[piece]).astype(np.int32)),
+                 pa.array(n.astype(np.int32))], ["h", "doc_id", "lo", "n"])
 
-    return (documents.filter("doc_id is not null and octet_length(text) >= " + str(length)).select("doc_id", "text")
-            .mapInArrow(run, "h long, doc_id long, lo int, n int"))
+    return (documents.filter("doc_id is not null and octet_length(text) >= " + str(length))
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "h long, doc_id long, lo int, n int"))
 
 
 def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,6 +213,34 @@ def _strings(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return out.view(f"S{length + 1}").ravel()
 
 
+def comparable(h: np.ndarray, bodies: list[bytes], length: int) -> np.ndarray:
+    """Which of the different ``bodies`` may share a window with another one.
+
+    Equal windows hold the same anchor at the same place, so at least half of a
+    window's other bytes lie on one side of it.  A body whose anchor has no such
+    half in common with another body shares no window.
+    """
+    half = (length - ANCHOR) // 2
+    names, sides = h.tolist(), []
+    for begin in range(0, len(bodies), 1000):
+        part = bodies[begin:begin + 1000]
+        sizes = np.array([len(b) for b in part])
+        starts = np.cumsum(sizes) - sizes
+        text = np.frombuffer(b"".join(part) + bytes(ANCHOR - 1), np.uint8)
+        hits = np.flatnonzero(substring_hashes(text).view(np.int64) == np.repeat(h[begin:begin + 1000], sizes))
+        owner, first = np.unique(np.searchsorted(starts, hits, side="right") - 1, return_index=True)
+        at = np.full(len(part), -1)
+        at[owner] = hits[first] - starts[owner]
+        for name, body, a in zip(names[begin:], part, at.tolist()):
+            if a < 0 or a + ANCHOR > len(body):
+                sides.append([name])
+            else:
+                left, right = body[max(a - half, 0):a], body[a + ANCHOR:a + ANCHOR + half]
+                sides.append([(name, left)] * (len(left) == half) + [(right, name)] * (len(right) == half))
+    times = Counter(side for both in sides for side in both)
+    return np.array([any(times[side] > 1 for side in both) for both in sides], bool)
+
+
 def shard_spans(h: np.ndarray, docs: np.ndarray, lo: np.ndarray, bodies: list[bytes], length: int = LENGTH,
                 suffixes: int = SUFFIXES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Removed spans (document, start, end) of the stretches in one shard."""
@@ -200,13 +248,15 @@ def shard_spans(h: np.ndarray, docs: np.ndarray, lo: np.ndarray, bodies: list[by
     first: dict[tuple[int, bytes], tuple[int, int]] = {}
     single: list[int] = []
     again: list[int] = []
-    for i in np.lexsort((lo, docs, h)).tolist():
-        place = (docs[i], lo[i])
-        seen = first.setdefault((h[i], bodies[i]), place)
+    order = np.lexsort((lo, docs, h))
+    for i, name, *place in zip(*(c.tolist() for c in (order, h[order], docs[order], lo[order]))):
+        seen = first.setdefault((name, bodies[i]), place)
         if seen is place:
             single.append(i)
         elif seen != place:
             again.append(i)  # the whole stretch stands earlier
+    if single:
+        single = np.array(single)[comparable(h[single], [bodies[i] for i in single], length)].tolist()
     again = np.array(again, np.int64)
     out.append((docs[again], lo[again], lo[again] + np.array([len(bodies[i]) for i in again.tolist()], np.int64)))
     block, size = [], 0
@@ -247,6 +297,23 @@ def shard_spans(h: np.ndarray, docs: np.ndarray, lo: np.ndarray, bodies: list[by
     return tuple(np.concatenate(c) for c in zip(*out))
 
 
+def stretches(batch: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+    """Anchor, document, start and bytes of every run listed with the texts of a batch."""
+    runs = batch.column("runs")
+    h, lo, n = (runs.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("h", "lo", "n"))
+    counts = runs.value_lengths().to_numpy(zero_copy_only=False)
+    texts = batch.column("text").cast(pa.binary())
+    # Rows that share an id share their runs too, and a shorter text may end before one.
+    fits = lo + n + length - 1 <= np.repeat(pc.binary_length(texts).to_numpy(zero_copy_only=False), counts)
+    ends, bodies, at = (lo + n + length - 1).tolist(), [], 0
+    starts, inside = lo.tolist(), fits.tolist()
+    for text, count in zip(texts.to_pylist(), counts.tolist()):
+        bodies += [text[starts[k]:ends[k]] for k in range(at, at + count) if inside[k]]
+        at += count
+    docs = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), counts)
+    return h[fits], docs[fits], lo[fits].astype(np.int64), bodies
+
+
 SPANS = "doc_id long, lo long, hi long"
 
 
@@ -260,38 +327,42 @@ def find_spans(documents: DataFrame, scratch: Scratch, length: int = LENGTH, cro
     volume = texts.select(F.sum(F.aggregate("runs", F.lit(0).cast("long"), lambda s, r: s + r["n"] + length - 1))).first()[0] or 0
     shards = int(volume // SHARD_BYTES) + 1
 
-    def stretches(wanted: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (part for whole in batches for part in slices(whole, limit=1 << 20)):
-                rows = []
-                for doc, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "runs"))):
-                    data = text.encode("utf-8", "surrogatepass")
-                    for r in runs:
-                        if r["crowded"] == wanted and r["lo"] + r["n"] + length - 1 <= len(data):
-                            body = data[r["lo"]:r["lo"] + r["n"] + length - 1]
-                            if wanted:
-                                for k in range(r["n"]):
-                                    code = xxhash.xxh3_128_digest(body[k:k + length])
-                                    rows.append((code, doc, r["lo"] + k))
-                            else:
-                                rows.append((r["h"], doc, r["lo"], body))
-                names = ["code", "doc_id", "lo"] if wanted else ["h", "doc_id", "lo", "body"]
-                kinds = [pa.binary(), pa.int64(), pa.int64()] if wanted else [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                columns = list(zip(*rows)) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-        return run
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, limit=1 << 20)):
+            *numbers, found = stretches(batch, length)
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in numbers), pa.array(found, pa.binary())], ["h", "doc_id", "lo", "body"])
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stretch that stands earlier in the batch is repeated as a whole; `code` is null and `hi` its end.
+        for batch in (part for whole in batches for part in slices(whole, limit=1 << 20)):
+            rows, seen = [], {}
+            _, docs, lo, found = stretches(batch, length)
+            order = np.lexsort((lo, docs))
+            for i, doc, at in zip(order.tolist(), docs[order].tolist(), lo[order].tolist()):
+                body = found[i]
+                if seen.setdefault(body, (doc, at)) != (doc, at):
+                    rows.append((None, doc, at, at + len(body)))
+                else:
+                    rows += [(xxhash.xxh3_128_digest(body[k:k + length]), doc, at + k, at + k + length) for k in range(len(body) - length + 1)]
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary()), *(pa.array(c, pa.int64()) for c in columns[1:])],
+                                             ["code", "doc_id", "lo", "hi"])
+
+    def holding(crowded: bool) -> DataFrame:
+        runs = F.filter("runs", lambda r: r["crowded"] == F.lit(crowded))
+        return texts.select("doc_id", "text", runs.alias("runs")).filter(F.size("runs") > 0)
 
     def shard(group: pa.Table) -> pa.Table:
         spans = shard_spans(*(group[c].to_numpy() for c in ("h", "doc_id", "lo")), group["body"].to_pylist(), length)
         return pa.table(dict(zip(("doc_id", "lo", "hi"), (pa.array(c.astype(np.int64)) for c in spans))))
 
-    spans = (texts.mapInArrow(stretches(False), "h long, doc_id long, lo long, body binary")
+    spans = (holding(False).mapInArrow(bodies, "h long, doc_id long, lo long, body binary")
              .groupBy(F.pmod("h", F.lit(shards)).alias("shard")).applyInArrow(shard, SPANS))
-    if not texts.filter(F.exists("runs", lambda r: r["crowded"])).isEmpty():
-        windows = texts.mapInArrow(stretches(True), "code binary, doc_id long, lo long")
-        least = windows.groupBy("code").agg(F.min(F.struct("doc_id", "lo")).alias("least"))
-        spans = spans.union(windows.join(least, "code").filter(F.struct("doc_id", "lo") > F.col("least"))
-                            .select("doc_id", "lo", F.col("lo") + length))
+    if not holding(True).isEmpty():
+        hashed = scratch.write(holding(True).mapInArrow(windows, f"code binary, {SPANS}"), "windows")
+        least = hashed.filter("code is not null").groupBy("code").agg(F.min(F.struct("doc_id", "lo")).alias("least"))
+        later = hashed.join(least, "code").filter(F.struct("doc_id", "lo") > F.col("least"))
+        spans = spans.union(hashed.filter("code is null").union(later.drop("least")).select("doc_id", "lo", "hi"))
     removed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
     return texts.select("doc_id", "text").join(removed, "doc_id")
 
