@@ -111,12 +111,8 @@ def with_climatology(series: DataFrame, clim: DataFrame, key: str) -> DataFrame:
     return days.join(clim.select(key, "doy", "seas", "thresh"), [key, "doy"], "left").drop("doy")
 
 
-def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = MAX_GAP) -> DataFrame:
-    """Heatwave events of day rows (key, t, temp, seas, thresh).
-
-    Columns: key, event_no, date_start, date_end, duration,
-    intensity_max, intensity_mean.
-    """
+def event_spans(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = MAX_GAP) -> DataFrame:
+    """First and last day of the events of day rows (key, t, temp, thresh), numbered per series."""
     hot = days.filter(F.coalesce(F.col("temp") > F.col("thresh"), F.lit(False)))
     by_date = Window.partitionBy(key).orderBy("t")
     island = F.date_sub(F.col("t"), F.row_number().over(by_date).cast("int"))
@@ -129,9 +125,18 @@ def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = M
     merged = (runs.withColumn("_open", opens)
               .withColumn("_grp", F.sum("_open").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy(key, "_grp").agg(F.min("s").alias("date_start"), F.max("e").alias("date_end")))
-    numbered = merged.select(
+    return merged.select(
         key, F.row_number().over(Window.partitionBy(key).orderBy("date_start")).cast("int").alias("event_no"),
         "date_start", "date_end")
+
+
+def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = MAX_GAP) -> DataFrame:
+    """Heatwave events of day rows (key, t, temp, seas, thresh).
+
+    Columns: key, event_no, date_start, date_end, duration,
+    intensity_max, intensity_mean.
+    """
+    numbered = event_spans(days, key, min_days, max_gap)
     event_days = numbered.select(key, "event_no", "date_start", "date_end",
                                  F.explode(F.sequence("date_start", "date_end")).alias("t"))
     anomaly = days.select(key, "t", (F.col("temp") - F.col("seas")).alias("_anom"))

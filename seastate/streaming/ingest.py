@@ -12,7 +12,7 @@ so a batch that is replayed after a failure changes nothing.
   applied batch by batch with the order-independent upsert of
   :func:`seastate.plans.feed.apply_feed_pages`.
 * ``start_heatwave_status``: the same upsert, then the heatwave status of
-  every subregion the batch touched.
+  every subregion the batch touched, from the days around the new values on.
 """
 
 from __future__ import annotations
@@ -21,13 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seastate.operators import heatwave as hw
 from seastate.plans import feed
-from seastate.plans.heatwaves import Heatwaves
 from seastate.plans.regional_sst import CLEAN_COLUMNS, parsed_rows
 from seastate.session import run_dir
 from seastate.sources.sinks import append_table, overwrite_partitions, read_back, table_exists
-from seastate.sources.tables import SCHEMAS, read_table, table_path
+from seastate.sources.tables import SCHEMAS, table_path
+from seastate.streaming.status import STATUS_COLUMNS, STATUS_SCHEMA, update_status
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -139,44 +138,23 @@ def subregion_feed_stream(spark: SparkSession, data_dir: str, table_dir: str | N
 
 # ---------------------------------------------------------------- heatwave status
 
-STATUS_COLUMNS = ["region", "last_date", "temp", "category", "event_no", "event_start", "event_days"]
-STATUS_SCHEMA = ("last_date date, temp double, category string, event_no int, event_start date, "
-                 "event_days int, region string")
-
-
-def heatwave_status(daily: DataFrame) -> DataFrame:
-    """Latest valued day of each subregion with its heatwave category and
-    the event running on that day, if any."""
-    series = daily.select(F.col("ecosystem_sub").alias("region"), "date", F.col("meansst").alias("temp"))
-    waves = Heatwaves(series)
-    last = (series.filter(F.col("temp").isNotNull()).groupBy("region")
-            .agg(F.max("date").alias("last_date")))
-    cats = hw.categories(waves.days).select("region", F.col("t").alias("last_date"), "temp", "category")
-    inside = hw.event_days(waves.events(), "region").select(
-        "region", F.col("t").alias("last_date"), "event_no", F.col("date_start").alias("event_start"))
-    regions = series.select("region").distinct()
-    status = (regions.join(last, "region", "left")
-              .join(cats, ["region", "last_date"], "left")
-              .join(inside, ["region", "last_date"], "left"))
-    return status.select(
-        "region", "last_date", "temp", "category", "event_no", "event_start",
-        (F.datediff("last_date", "event_start") + 1).alias("event_days"))
-
-
 def _refresh_status(status_path: str):
     def run(spark: SparkSession, paths: dict[str, str], batch: DataFrame) -> None:
         if not table_exists(spark, paths["daily"]):
             return
         recs = feed.page_records(batch.select("page_id", "fetched_at", "body")).filter("valid")
-        touched = recs.select(F.col("ecosystem_sub").alias("region")).distinct()
-        daily = spark.read.parquet(paths["daily"]).join(
-            touched.withColumnRenamed("region", "ecosystem_sub"), "ecosystem_sub", "left_semi")
-        overwrite_partitions(heatwave_status(daily), status_path, ["region"])
+        changed = recs.select(F.col("ecosystem_sub").alias("region"), "date").distinct()
+        daily = read_back(spark, paths["daily"], feed.DAILY_COLUMNS)
+        update_status(daily.select(F.col("ecosystem_sub").alias("region"), "date", F.col("meansst").alias("temp")), changed, status_path)
     return run
 
 
 def start_heatwave_status(pages: DataFrame, table_dir: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the daily table and each touched subregion's heatwave status current."""
+    """Keep the daily table and each touched subregion's heatwave status current.
+
+    The status knows only the pages applied here: if another job applied some
+    to the same tables, start with a new status by removing ``status``.
+    """
     return start_feed_upsert(pages, table_dir, on_batch=_refresh_status(f"{table_dir}/status"),
                              available_now=available_now)
 
@@ -187,8 +165,3 @@ def heatwave_stream_status(spark: SparkSession, data_dir: str, table_dir: str |
     start_heatwave_status(stream_table(spark, data_dir, "sst_feed_pages"), out).awaitTermination()
     # The region partition values are read as text, never type-inferred.
     return spark.read.schema(STATUS_SCHEMA).parquet(f"{out}/status").select(*STATUS_COLUMNS)
-
-
-def batch_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same status computed in one batch over all landed pages."""
-    return heatwave_status(feed.daily_from_pages(read_table(spark, data_dir, "sst_feed_pages")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seastate.plans import feed, regional_sst
 from seastate.sources.tables import read_table
-from seastate.streaming import ingest
+from seastate.streaming import ingest, status
 
 
 def _land(src_dir: str, landing: str, name: str, parts: list) -> None:
@@ -63,3 +63,6 @@ def test_feed_stream_restarts_in_any_landing_order(spark, data_root):
     got = spark.read.parquet(feed.feed_table_paths(tables)["daily"]).select(*feed.DAILY_COLUMNS)
     want = feed.load_daily(spark, src).select(*feed.DAILY_COLUMNS)
     assert _rows(got, feed.DAILY_COLUMNS) == _rows(want, feed.DAILY_COLUMNS)
+    states = spark.read.schema(status.STATUS_SCHEMA).parquet(f"{tables}/status")
+    series = want.select(F.col("ecosystem_sub").alias("region"), "date", F.col("meansst").alias("temp"))
+    assert _rows(states, status.STATUS_COLUMNS) == _rows(status.heatwave_status(series), status.STATUS_COLUMNS)
