@@ -12,6 +12,7 @@ order or grouping in which pages are applied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -94,7 +95,8 @@ def feed_table_paths(table_dir: str) -> dict[str, str]:
     }
 
 
-def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> dict[str, str]:
+def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str,
+                     derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> dict[str, str]:
     """Merge new service pages into the daily subregion table.
 
     Order of work, each step safe to repeat after a stop:
@@ -109,7 +111,9 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
     4. the page ids are appended to ``processed_pages``.
 
     A stop before step 4 makes the next run repeat the same pages and leaves
-    the tables an undisturbed run would have written.
+    the tables an undisturbed run would have written.  ``derived`` names further
+    tables by path, each with the function that makes it from the records; they
+    are partitioned and kept current like ``daily``.
     """
     p = feed_table_paths(table_dir)
     new_pages = pages.select("page_id", "fetched_at", "body")
@@ -126,8 +130,8 @@ def apply_feed_pages(spark: SparkSession, pages: DataFrame, table_dir: str) -> d
             touched.setdefault(decade, []).append(bucket)
         if touched:
             changed = reduce(or_, [(F.col("decade") == decade) & F.col("bucket").isin(buckets) for decade, buckets in touched.items()])
-            daily = with_parts(latest_values(spark.read.parquet(p["records"]).filter(changed)))
-            overwrite_partitions(daily, p["daily"], PARTS)
+            for path, made in {p["daily"]: latest_values, **(derived or {})}.items():
+                overwrite_partitions(with_parts(made(spark.read.parquet(p["records"]).filter(changed))), path, PARTS)
     append_table(new_pages.select("page_id", "fetched_at"), p["processed"])
     return p
 
