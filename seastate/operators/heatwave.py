@@ -98,17 +98,45 @@ def climatology(daily: DataFrame, key: str, date_col: str, value_col: str, first
 
 def complete_series(daily: DataFrame, key: str, date_col: str, value_col: str) -> DataFrame:
     """Every day from each series' own first to last date as ``t`` with
-    ``temp`` (null on days without a value)."""
-    bounds = daily.groupBy(key).agg(F.min(date_col).alias("_d0"), F.max(date_col).alias("_d1"))
-    axis = bounds.select(key, F.explode(F.sequence("_d0", "_d1")).alias("t"))
-    have = daily.select(F.col(key), F.col(date_col).alias("t"), F.col(value_col).alias("temp"))
-    return axis.join(have, [key, "t"], "left")
+    ``temp`` (null on days without a value).
+
+    Each row fills the days up to the series' next row, so nothing is joined.
+    """
+    day = F.col(date_col)
+    following = F.lead(day).over(Window.partitionBy(key).orderBy(day))
+    filled = F.sequence(day, F.greatest(day, F.date_sub(following, 1)))
+    have = F.col(key).isNotNull() & (F.col("t") == F.col("_from"))
+    return (daily.filter(day.isNotNull()).select(F.col(key), day.alias("_from"), F.col(value_col).alias("_v"), filled.alias("_filled"))
+            .select(key, "_from", "_v", F.explode("_filled").alias("t"))
+            .select(key, "t", F.when(have, F.col("_v")).alias("temp")))
 
 
 def with_climatology(series: DataFrame, clim: DataFrame, key: str) -> DataFrame:
-    """Attach seas and thresh to each day by its 366-day index."""
-    days = series.withColumn("doy", day_index_366("t"))
-    return days.join(clim.select(key, "doy", "seas", "thresh"), [key, "doy"], "left").drop("doy")
+    """Attach seas and thresh to each day by its 366-day index.
+
+    The climatology is joined as one array per series: days stay with their
+    series, and each finds its entry by position.
+    """
+    held = clim.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("doy", F.struct("seas", "thresh")))).alias("_held"))
+    year = held.select(key, F.transform(F.sequence(F.lit(1), F.lit(DAYS_ON_AXIS)), lambda d: F.element_at("_held", d)).alias("_year"))
+    entry = F.get("_year", day_index_366("t") - 1)
+    return series.join(year, key, "left").select(*series.columns, entry["seas"].alias("seas"), entry["thresh"].alias("thresh"))
+
+
+def _inside(key: str) -> Column:
+    """Whether day ``t`` lies in the event date_start..date_end of the same series (``_series`` on one side)."""
+    return (F.col(key) == F.col("_series")) & F.col("t").between(F.col("date_start"), F.col("date_end"))
+
+
+def with_event(days: DataFrame, ev: DataFrame, key: str) -> DataFrame:
+    """Attach to each day the event of its series that contains it (event_no,
+    date_start, date_end; null outside events).
+
+    Days meet the few events of their series, so events are never expanded to
+    their days, whose number a planner cannot foresee.
+    """
+    spans = ev.select(F.col(key).alias("_series"), "event_no", "date_start", "date_end")
+    return days.join(spans, _inside(key), "left").drop("_series")
 
 
 def event_spans(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = MAX_GAP) -> DataFrame:
@@ -136,11 +164,8 @@ def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = M
     Columns: key, event_no, date_start, date_end, duration,
     intensity_max, intensity_mean.
     """
-    numbered = event_spans(days, key, min_days, max_gap)
-    event_days = numbered.select(key, "event_no", "date_start", "date_end",
-                                 F.explode(F.sequence("date_start", "date_end")).alias("t"))
-    anomaly = days.select(key, "t", (F.col("temp") - F.col("seas")).alias("_anom"))
-    measured = event_days.join(anomaly, [key, "t"], "left")
+    anomaly = days.select(F.col(key).alias("_series"), "t", (F.col("temp") - F.col("seas")).alias("_anom"))
+    measured = event_spans(days, key, min_days, max_gap).join(anomaly, _inside(key), "left")
     return measured.groupBy(key, "event_no", "date_start", "date_end").agg(
         (F.datediff("date_end", "date_start") + 1).alias("duration"),
         F.max("_anom").alias("intensity_max"),

@@ -106,8 +106,7 @@ def caption_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_event_no(cats: DataFrame, ev: DataFrame) -> DataFrame:
     """Attach the number of the event containing each day (null if none)."""
-    inside = hw.event_days(ev, "region").select("region", "t", "event_no")
-    return cats.join(inside, ["region", "t"], "left")
+    return hw.with_event(cats, ev, "region").drop("date_start", "date_end")
 
 
 def season_report(days: DataFrame, ev: DataFrame, window: tuple[str, str] = REPORT_WINDOW) -> DataFrame:
@@ -175,8 +174,13 @@ def heatwave_event_metrics(spark: SparkSession, data_dir: str, regions: list[str
 # ---------------------------------------------------------------- all areas
 
 def area_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(region, date, temp) of every series of the clean regional table."""
-    return regional_sst.load_clean(spark, data_dir).select(
+    """(region, date, temp) of every series of the clean regional table.
+
+    Rows are hashed by series before copies are removed; all later work on a
+    series finds its rows together.
+    """
+    landed = regional_sst.accepted_rows(read_table(spark, data_dir, "sst_region_daily"))
+    return landed.repartition("esr_region").distinct().select(
         F.col("esr_region").alias("region"), F.col("read_date").alias("date"), F.col("meansst").alias("temp"))
 
 
@@ -191,10 +195,8 @@ def approx_threshold_climatology(spark: SparkSession, data_dir: str) -> DataFram
 
 def season_heatwave_days(days: DataFrame, ev: DataFrame) -> DataFrame:
     """Events started and days inside events per region and season."""
-    inside = hw.event_days(ev, "region").select("region", "t", F.lit(True).alias("_in"))
-    per_day = days.select("region", "t").join(inside, ["region", "t"], "left")
-    per_season = per_day.groupBy("region", season_year("t", DECEMBER).alias("season_year")).agg(
-        F.count_if(F.coalesce("_in", F.lit(False))).alias("heatwave_days"))
+    per_season = with_event_no(days.select("region", "t"), ev).groupBy("region", season_year("t", DECEMBER).alias("season_year")).agg(
+        F.count("event_no").alias("heatwave_days"))
     starts = ev.groupBy("region", season_year("date_start", DECEMBER).alias("season_year")).agg(
         F.count(F.lit(1)).alias("events"))
     out = per_season.join(starts, ["region", "season_year"], "left")

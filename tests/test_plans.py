@@ -7,7 +7,7 @@ import contextlib
 import io
 import tempfile
 
-from seastate.plans import chlorophyll
+from seastate.plans import chlorophyll, heatwaves
 from seastate.sources.tables import read_table
 
 
@@ -53,6 +53,24 @@ def test_climatology_copies_no_row(spark):
     assert "explode" not in plan and plan.count("Exchange") == 1, plan
 
 
+def test_heatwave_days_are_never_broadcast(spark, tmp_path):
+    """Series expand to many days, which planners take for few: no join may send them to every task."""
+    rows = spark.range(40 * 800).selectExpr("date_add(date'2014-01-01', cast(id % 800 as int)) AS day", "id div 800 AS series", "id % 7 AS warm")
+    rows.selectExpr("date_format(day, 'MM/dd/yyyy') AS READ_DATE", "cast(dayofyear(day) as string) AS JULIAN",
+                    "format_string('STAT %06d', series) AS ESR_REGION", "year(day) AS YEAR", "cast(warm as double) AS MEANSST"
+                    ).write.parquet(f"{tmp_path}/sst_region_daily.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        for job in (heatwaves.heatwave_extent, heatwaves.area_heatwave_days):
+            found = job(spark, str(tmp_path))
+            assert found.collect()
+            final = _plan(found).split("== Initial Plan ==")[0]
+            assert "isFinalPlan=true" in final and "BroadcastExchange" not in final, final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_chlorophyll_outside_the_lookup_is_dropped_before_the_shuffle(spark, data_root, tmp_path):
     cube = read_table(spark, f"{data_root}/sf0.001", "chlorophyll_cube")
     first = cube.filter("longitude is not null and latitude is not null").select("longitude", "latitude").first()
