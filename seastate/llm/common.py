@@ -44,7 +44,8 @@ class Scratch:
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.folder = run_dir(spark, job)
-        self.written: dict[int, str] = {}
+        # Tables are held too: the id of one that was let go could name another.
+        self.written: dict[int, tuple[str, DataFrame]] = {}
         for begun in _listening[-1:]:
             begun.append(self)
 
@@ -52,14 +53,14 @@ class Scratch:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
-        self.written[id(table)] = path
+        self.written[id(table)] = path, table
         return table
 
     def drop(self, table: DataFrame) -> None:
         self.drop_path(id(table))
 
     def drop_path(self, name: int) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(name))
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.written.pop(name)[0])
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 

@@ -3,8 +3,10 @@ tell them only half.  All texts are made up for these tests."""
 
 from __future__ import annotations
 
+import gc
 import math
 import random
+import weakref
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from seastate.llm import language, mixing, repeats, toxicity
+from seastate.llm.common import Scratch, cleared
 from seastate.session import shared_dir
 
 ENGLISH = "the old house by the river was empty and the people of the town went there to look at the water every evening".split()
@@ -31,6 +34,15 @@ def corpus(spark, tmp_path_factory) -> str:
     return folder
 
 
+def test_every_intermediate_table_is_removed(spark):
+    with cleared():
+        scratch = Scratch(spark, "test")
+        unused = [weakref.ref(scratch.write(spark.range(1), f"table-{k}")) for k in range(2)]
+        gc.collect()
+        assert all(table() is not None for table in unused)  # else a later table could take its id, and its place in the list
+    assert not list(Path(scratch.folder.removeprefix("file:")).iterdir())
+
+
 def test_pipeline_keeps_clean_documents_and_nothing_else(spark, corpus, tmp_path):
     before = set(Path(shared_dir(spark).removeprefix("file:")).glob("*/*"))
     result = corpus_pipeline.run(spark, corpus)
