area_heatwave_days: shuffle the series once

Symptom: area_heatwave_days moved 13 times the size of its input through shuffles, and read it back even more often.
Evidence: Climatology, events and day counts each scanned and shuffled the same series, because each put its own row filter before the shuffle; events were also found twice, once for their starts and once for their days.
Fix: All three now need the same rows, so one shuffle serves them; the baseline is chosen after it, rows without a region skip the event join, and starts are counted in the same pass as days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 844 s, shuffle 1.39 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.11 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 2195 -> 2094 MB; at 6 GB of input CPU 6192 -> 3090 s, shuffle 8.35 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 0.66 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 2195 -> 2094 MB; with hot keys, at 1 GB of input CPU 1241 -> 852 s, shuffle 1.39 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.11 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 2195 -> 2094 MB.

@@ -68,16 +68,21 @@ def _percentile(ordered: Column, share: float) -> Column:
 
 
 def climatology(daily: DataFrame, key: str, date_col: str, value_col: str, first: str, last: str,
-                pool_half: int = POOL_HALF, smooth_half: int = SMOOTH_HALF, percentile: float = PERCENTILE) -> DataFrame:
+                pool_half: int = POOL_HALF, smooth_half: int = SMOOTH_HALF, percentile: float = PERCENTILE,
+                hashed: bool = False) -> DataFrame:
     """Seasonal mean ``seas`` and threshold ``thresh`` per (key, doy).
 
     Baseline days are ``first``..``last`` inclusive (ISO dates).  The values are
-    hashed by series once; all further steps stay with the series.
+    hashed by series once; all further steps stay with the series.  Rows that
+    are ``hashed`` by series already, for other uses too, are left as they are:
+    the baseline is then chosen after that shuffle, so that one serves all uses.
     """
-    base = (daily.filter(F.col(date_col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-                         & F.col(value_col).isNotNull())
-            .select(F.col(key), day_index_366(date_col).alias("_idx"), F.col(value_col).alias("_v")).repartition(key))
-    held = base.groupBy(key, "_idx").agg(F.struct(F.collect_list("_v").alias("values"), F.sum(F.col("_v").cast(EXACT)).alias("sum")).alias("_day"))
+    inside = (F.col(date_col).between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+              & F.col(value_col).isNotNull())
+    base = (daily if hashed else daily.filter(inside).repartition(key)).select(
+        F.col(key), day_index_366(date_col).alias("_idx"), F.when(inside, F.col(value_col)).alias("_v"))
+    held = (base.groupBy(key, "_idx").agg(F.struct(F.collect_list("_v").alias("values"), F.sum(F.col("_v").cast(EXACT)).alias("sum")).alias("_day"))
+            .filter(F.size("_day.values") > 0))
     series = held.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_idx", "_day"))).alias("_held"))
     axis = F.sequence(F.lit(1), F.lit(DAYS_ON_AXIS))
 
@@ -153,9 +158,8 @@ def event_spans(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: in
     merged = (runs.withColumn("_open", opens)
               .withColumn("_grp", F.sum("_open").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy(key, "_grp").agg(F.min("s").alias("date_start"), F.max("e").alias("date_end")))
-    return merged.select(
-        key, F.row_number().over(Window.partitionBy(key).orderBy("date_start")).cast("int").alias("event_no"),
-        "date_start", "date_end")
+    # Groups count up from 1 in the order of their first days.
+    return merged.select(key, F.col("_grp").cast("int").alias("event_no"), "date_start", "date_end")
 
 
 def events(days: DataFrame, key: str, min_days: int = MIN_DAYS, max_gap: int = MAX_GAP) -> DataFrame:

@@ -38,12 +38,15 @@ class Heatwaves:
 
     ``daily`` has columns (region, date, temp), at most one row per
     region and day.  The pieces are built lazily from each other; the
-    day rows are shared by events and categories.
+    day rows are shared by events and categories.  ``hashed`` says that
+    the rows are hashed by region already.
     """
 
-    def __init__(self, daily: DataFrame, baseline: tuple[str, str] = BASELINE):
+    def __init__(self, daily: DataFrame, baseline: tuple[str, str] = BASELINE, hashed: bool = False):
         self.daily = daily
-        self.clim = hw.climatology(daily, "region", "date", "temp", *baseline)
+        # Day rows need a date, and events a region: with the same rows here, one shuffle can serve all three.
+        placed = daily.filter(F.col("date").isNotNull() & F.col("region").isNotNull())
+        self.clim = hw.climatology(placed, "region", "date", "temp", *baseline, hashed=hashed)
         self.days = hw.with_climatology(hw.complete_series(daily, "region", "date", "temp"), self.clim, "region")
 
     def events(self) -> DataFrame:
@@ -105,8 +108,8 @@ def caption_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_event_no(cats: DataFrame, ev: DataFrame) -> DataFrame:
-    """Attach the number of the event containing each day (null if none)."""
-    return hw.with_event(cats, ev, "region").drop("date_start", "date_end")
+    """Attach the number and first day of the event containing each day (null if none)."""
+    return hw.with_event(cats, ev, "region").drop("date_end")
 
 
 def season_report(days: DataFrame, ev: DataFrame, window: tuple[str, str] = REPORT_WINDOW) -> DataFrame:
@@ -193,20 +196,32 @@ def approx_threshold_climatology(spark: SparkSession, data_dir: str) -> DataFram
     return clim.select(F.col("region").alias("esr_region"), "doy", "seas", "thresh")
 
 
+def with_area_event(days: DataFrame, ev: DataFrame) -> DataFrame:
+    """As :func:`with_event_no`, for series that days and events both come from.
+
+    Rows without a region have no events and stay out of the join.  Both of its
+    sides then need the same rows of the series, which are shuffled once.
+    """
+    named = with_event_no(days.filter(F.col("region").isNotNull()), ev)
+    return named.unionByName(days.filter(F.col("region").isNull()), allowMissingColumns=True)
+
+
 def season_heatwave_days(days: DataFrame, ev: DataFrame) -> DataFrame:
-    """Events started and days inside events per region and season."""
-    per_season = with_event_no(days.select("region", "t"), ev).groupBy("region", season_year("t", DECEMBER).alias("season_year")).agg(
-        F.count("event_no").alias("heatwave_days"))
-    starts = ev.groupBy("region", season_year("date_start", DECEMBER).alias("season_year")).agg(
-        F.count(F.lit(1)).alias("events"))
-    out = per_season.join(starts, ["region", "season_year"], "left")
-    return out.select(F.col("region").alias("esr_region"), "season_year",
-                      F.coalesce("events", F.lit(0)).cast("long").alias("events"), "heatwave_days")
+    """Events started and days inside events per region and season.
+
+    Events are numbered in the order of their first days, so those that start
+    in one season have successive numbers.
+    """
+    started = F.when(F.col("t") == F.col("date_start"), F.col("event_no"))
+    return (with_area_event(days.select("region", "t"), ev)
+            .groupBy(F.col("region").alias("esr_region"), season_year("t", DECEMBER).alias("season_year"))
+            .agg(F.coalesce(F.max(started) - F.min(started) + 1, F.lit(0)).cast("long").alias("events"),
+                 F.count("event_no").alias("heatwave_days")))
 
 
 def area_heatwave_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heatwave events and days per season for every regional series."""
-    waves = Heatwaves(area_series(spark, data_dir))
+    waves = Heatwaves(area_series(spark, data_dir), hashed=True)
     return season_heatwave_days(waves.days, hw.events(waves.days, "region"))
 
 

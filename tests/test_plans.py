@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 import tempfile
 
 from seastate.plans import chlorophyll, heatwaves
@@ -71,6 +72,40 @@ def test_heatwave_days_are_never_broadcast(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def _land_spells(spark, folder) -> str:
+    """Twelve years of made-up days at 1 degree with a warm spell from 24 November 1991:
+    one plain series, one with the spell's first day given twice, and one without a region."""
+    days = spark.range(12 * 365).selectExpr("date_add(date'1986-01-01', cast(id as int)) AS day").selectExpr(
+        "day", "IF(day BETWEEN date'1991-11-24' AND date'1991-12-04', 5D, 1D) AS temp")
+    again = spark.sql("SELECT date'1991-11-24' AS day, 6D AS temp, 'STAT 2' AS region")
+    series = spark.createDataFrame([("STAT 1",), ("STAT 2",), (None,)], "region string")
+    days.crossJoin(series).unionByName(again).selectExpr(
+        "date_format(day, 'MM/dd/yyyy') AS READ_DATE", "cast(dayofyear(day) as string) AS JULIAN",
+        "region AS ESR_REGION", "year(day) AS YEAR", "temp AS MEANSST").write.parquet(f"{folder}/sst_region_daily.parquet")
+    return str(folder)
+
+
+def _series_exchanges(plan: str) -> int:
+    """Shuffles of landed rows with a region; a reused one counts once."""
+    parts = [p.split("FileScan")[0] for p in re.split(r"[:+]- Exchange hashpartitioning\(esr_region", plan)[1:]]
+    return sum("isnull(ESR_REGION" not in p for p in parts)
+
+
+def test_area_heatwave_days_shuffle_the_series_once(spark, tmp_path):
+    data_dir = _land_spells(spark, tmp_path)
+    with _no_broadcast(spark):
+        plan = _plan(heatwaves.area_heatwave_days(spark, data_dir))
+    assert _series_exchanges(plan) == 1, plan
+
+
+def test_area_heatwave_days_of_repeated_days_and_rows_without_region(spark, tmp_path):
+    found = heatwaves.area_heatwave_days(spark, _land_spells(spark, tmp_path))
+    seasons = {(r[0], r[1]): (r[2], r[3]) for r in found.collect()}
+    assert len(seasons) == 3 * 13
+    assert {k: v for k, v in seasons.items() if v != (0, 0)} == {
+        ("STAT 1", 1991): (1, 7), ("STAT 1", 1992): (0, 4), ("STAT 2", 1991): (1, 8), ("STAT 2", 1992): (0, 4)}
+
+
 def test_chlorophyll_outside_the_lookup_is_dropped_before_the_shuffle(spark, data_root, tmp_path):
     cube = read_table(spark, f"{data_root}/sf0.001", "chlorophyll_cube")
     first = cube.filter("longitude is not null and latitude is not null").select("longitude", "latitude").first()
