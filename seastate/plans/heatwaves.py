heatwave_extent: share one shuffle of the series and one climatology

Symptom: heatwave_extent moved far more data through shuffles than it reads.
Evidence: Categories, events and the climatology each scanned and shuffled the series again, and the climatology was computed twice.
Fix: All parts use one shuffle of the series; the finished climatology, a few rows per series and day of year, gets a small shuffle of its own, so that categories and events share it. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1471 -> 1191 s, shuffle 1.40 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.11 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 2088 -> 2161 MB; at 6 GB of input CPU 6298 -> 3839 s, shuffle 8.37 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 0.66 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 2126 -> 2127 MB; with hot keys, at 1 GB of input CPU 1609 -> 977 s, shuffle 1.40 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.11 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 2088 -> 2161 MB.

@@ -47,6 +47,9 @@ class Heatwaves:
         # Day rows need a date, and events a region: with the same rows here, one shuffle can serve all three.
         placed = daily.filter(F.col("date").isNotNull() & F.col("region").isNotNull())
         self.clim = hw.climatology(placed, "region", "date", "temp", *baseline, hashed=hashed)
+        if hashed:
+            # A small shuffle of its own lets events and categories share one computation.
+            self.clim = self.clim.hint("rebalance", "region")
         self.days = hw.with_climatology(hw.complete_series(daily, "region", "date", "temp"), self.clim, "region")
 
     def events(self) -> DataFrame:
@@ -231,7 +234,7 @@ def extent(cats: DataFrame, ev: DataFrame) -> DataFrame:
     kind = F.when(F.startswith("region", F.lit("STAT ")), "area").otherwise("region")
     inside = F.col("event_no").isNotNull()
     strong = inside & F.col("category").isin(hw.CATEGORY_NAMES[1:])
-    daily = (with_event_no(cats, ev).filter(F.col("temp").isNotNull())
+    daily = (with_area_event(cats, ev).filter(F.col("temp").isNotNull())
              .groupBy(F.col("t").alias("date"), kind.alias("area_type"))
              .agg(F.count("*").alias("series"), F.count_if(inside).alias("in_heatwave"), F.count_if(strong).alias("strong")))
     return daily.withColumn("share", F.col("in_heatwave") / F.col("series"))
@@ -239,7 +242,7 @@ def extent(cats: DataFrame, ev: DataFrame) -> DataFrame:
 
 def heatwave_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of statistical areas and of large regions in a heatwave on each day."""
-    waves = Heatwaves(area_series(spark, data_dir))
+    waves = Heatwaves(area_series(spark, data_dir), hashed=True)
     return extent(waves.categories(), waves.events())
 
 

@@ -91,11 +91,12 @@ def _series_exchanges(plan: str) -> int:
     return sum("isnull(ESR_REGION" not in p for p in parts)
 
 
-def test_area_heatwave_days_shuffle_the_series_once(spark, tmp_path):
+def test_area_heatwave_jobs_shuffle_the_series_once(spark, tmp_path):
     data_dir = _land_spells(spark, tmp_path)
     with _no_broadcast(spark):
-        plan = _plan(heatwaves.area_heatwave_days(spark, data_dir))
-    assert _series_exchanges(plan) == 1, plan
+        for job in (heatwaves.area_heatwave_days, heatwaves.heatwave_extent):
+            plan = _plan(job(spark, data_dir))
+            assert _series_exchanges(plan) == 1, plan
 
 
 def test_area_heatwave_days_of_repeated_days_and_rows_without_region(spark, tmp_path):
@@ -106,6 +107,14 @@ def test_area_heatwave_days_of_repeated_days_and_rows_without_region(spark, tmp_
         ("STAT 1", 1991): (1, 7), ("STAT 1", 1992): (0, 4), ("STAT 2", 1991): (1, 8), ("STAT 2", 1992): (0, 4)}
 
 
+def test_heatwave_extent_of_repeated_days_and_rows_without_region(spark, tmp_path):
+    found = heatwaves.heatwave_extent(spark, _land_spells(spark, tmp_path))
+    days = {(str(r["date"]), r["area_type"]): (r["series"], r["in_heatwave"]) for r in found.collect()}
+    assert len(days) == 12 * 365
+    assert days["1991-11-24", "area"] == (3, 3) and days["1991-12-04", "area"] == (2, 2)
+    assert days["1991-12-05", "area"] == (2, 0)
+
+
 def test_chlorophyll_outside_the_lookup_is_dropped_before_the_shuffle(spark, data_root, tmp_path):
     cube = read_table(spark, f"{data_root}/sf0.001", "chlorophyll_cube")
     first = cube.filter("longitude is not null and latitude is not null").select("longitude", "latitude").first()
