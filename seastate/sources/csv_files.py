@@ -46,8 +46,10 @@ def csv_folder(spark: SparkSession, folder: str, columns: list[str]) -> Iterator
     Names match whatever their case, and empty fields are null.  A file without
     one of the columns raises ``MissingColumnError``.
     """
-    with staged(parsed_lines(spark, folder), "csv_lines") as lines:
-        headers = lines.groupBy("file").agg(F.min("line").alias("header"), F.min_by("fields", "line").alias("names"))
+    with (staged(parsed_lines(spark, folder), "csv_lines") as lines,
+          staged(lines.groupBy("file").agg(F.min("line").alias("line")), "csv_first_lines") as first):
+        # Numbers alone find the first lines: an aggregate that carries fields would sort every line.
+        headers = lines.join(broadcast_if_small(first), ["file", "line"]).select("file", F.col("line").alias("header"), F.col("fields").alias("names"))
         last = F.array_max(F.transform("names", lambda name, k: F.when(name.isNotNull(), k + 1)))
         clean = F.transform("names", lambda name: F.lower(F.regexp_replace(name, r"^[\s\uFEFF]+|\s+$", "")))
         places = headers.select(

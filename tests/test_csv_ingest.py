@@ -8,7 +8,9 @@ import datetime as dt
 import pytest
 
 from seastate.plans import regional_sst
+from seastate.sources import csv_files
 from seastate.sources.csv_files import MissingColumnError
+from seastate.sources.sinks import staged
 
 NAMES = ["READ_DATE", "JULIAN", "ESR_REGION", "YEAR", "MEANSST"]
 ROWS = [("01/02/2020", "2", "NBS", 2020, 1.5), ("01/03/2020", "3", 'a "quoted", region', 2020, -0.1), ("01/03/2020", "3", "two\r\nlines\n", 2020, 1e-17),
@@ -64,3 +66,18 @@ def test_a_file_without_a_column_is_named(spark, tmp_path):
     land(folder, "short.csv", ROWS, [0, 1, 2, 3])
     with pytest.raises(MissingColumnError, match="short.csv has no column MEANSST"):
         loaded(spark, folder, tmp_path / "out")
+
+
+def test_no_line_is_sorted_to_find_the_headers(spark, tmp_path, monkeypatch):
+    folder, plans = tmp_path / "landed", []
+    land(folder, "a.csv", ROWS, [0, 1, 2, 3, 4])
+    land(folder, "b.csv", ROWS, [4, 2, 3, 1, 0], str.lower)
+
+    def noted(df, job):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, job)
+
+    monkeypatch.setattr(csv_files, "staged", noted)
+    with csv_files.csv_folder(spark, str(folder), NAMES) as rows:
+        assert rows.count() == 2 * len(ROWS)
+    assert len(plans) > 1 and not [p for p in plans if "Sort" in p]
